@@ -304,7 +304,7 @@ FROM customers c LEFT JOIN locations l ON l.location_id = c.location_id
 LEFT JOIN cuisines k ON k.cuisine_id = c.cuisine_id
 LEFT JOIN orders o ON o.customer_id = c.customer_id LEFT JOIN feedback f ON f.order_id = o.order_id"""
 
-CUSTOMER_PROFILE_SQL = _q(_PROFILE + "\nWHERE c.customer_id = 'CUST000001'\nGROUP BY 1, 2, 3, 4, 5, 6, 7")
+CUSTOMER_PROFILE_SQL = _q(_PROFILE + "\nWHERE c.customer_id = 'CUST000000002'\nGROUP BY 1, 2, 3, 4, 5, 6, 7")
 CUSTOMER_PROFILES_SQL = _q(_PROFILE + "\nGROUP BY 1, 2, 3, 4, 5, 6, 7")
 
 DELIVERY_STATS_BY_METHOD_SQL = _q(f"""SELECT o.delivery_method, CAST(count(*) AS BIGINT) AS n_orders,
@@ -331,3 +331,112 @@ FROM deliveries GROUP BY 1""")
 DELAY_BY_TRAFFIC_WEATHER_SQL = _q(f"""SELECT traffic_condition, weather_condition,
   {avg_sql("delivery_delay", 2)} AS avg_delay
 FROM deliveries GROUP BY 1, 2""")
+
+_DELAY_STATS = f"""SELECT o.delivery_method, CAST(count(*) AS BIGINT) AS n_orders,
+  {avg_sql("d.delivery_delay", 2)} AS avg_delay_min, min(d.delivery_delay) AS min_delay_min,
+  max(d.delivery_delay) AS max_delay_min, {avg_sql("d.delivery_distance", 2)} AS avg_distance_km,
+  {avg_sql("f.customer_rating", 0)} AS avg_rating, sum(d.delivery_delay) / count(d.delivery_delay) AS mean
+FROM orders o JOIN deliveries d USING (order_id) LEFT JOIN feedback f USING (order_id)
+GROUP BY 1"""
+
+SLOWEST_DELIVERY_METHOD_SQL = _q(f"""SELECT * EXCLUDE (mean) FROM ({_DELAY_STATS})
+WHERE mean IS NOT NULL ORDER BY mean DESC, delivery_method LIMIT 1""")
+
+EFFICIENCY_PREDICTS_DELAY_SQL = _q("""SELECT CASE WHEN grouping(r.route_name) = 1 THEN 'all' ELSE 'route' END AS scope,
+  r.route_name, CAST(count(*) AS BIGINT) AS n_pairs,
+  avg(CAST(d.route_efficiency AS DOUBLE)) AS mean_efficiency, avg(CAST(d.delivery_delay AS DOUBLE)) AS mean_delay,
+  CASE WHEN count(*) >= 2 AND var_pop(CAST(d.route_efficiency AS DOUBLE)) > 0
+       AND var_pop(CAST(d.delivery_delay AS DOUBLE)) > 0
+       THEN covar_pop(CAST(d.delivery_delay AS DOUBLE), CAST(d.route_efficiency AS DOUBLE))
+            / sqrt(var_pop(CAST(d.route_efficiency AS DOUBLE)) * var_pop(CAST(d.delivery_delay AS DOUBLE))) END
+    AS correlation,
+  CASE WHEN count(*) >= 2 AND var_pop(CAST(d.route_efficiency AS DOUBLE)) > 0
+       THEN covar_pop(CAST(d.delivery_delay AS DOUBLE), CAST(d.route_efficiency AS DOUBLE))
+            / var_pop(CAST(d.route_efficiency AS DOUBLE)) END AS slope
+FROM deliveries d LEFT JOIN routes r ON r.route_id = d.route_id
+WHERE d.route_efficiency IS NOT NULL AND d.delivery_delay IS NOT NULL
+GROUP BY GROUPING SETS ((r.route_name), ())""")
+
+BEST_FOOD_TEMPERATURE_SQL = _q(f"""SELECT food_temperature, CAST(count(*) AS BIGINT) AS n_orders,
+  {avg_sql("customer_satisfaction", 0)} AS avg_satisfaction
+FROM feedback WHERE food_temperature IS NOT NULL AND customer_satisfaction IS NOT NULL
+GROUP BY 1 ORDER BY sum(customer_satisfaction) / count(*) DESC, food_temperature LIMIT 1""")
+
+LOYALTY_SPEND_GAP_SQL = _q("""SELECT
+  round(avg(o.order_value) FILTER (WHERE c.loyalty_program), 2)::DOUBLE AS member_avg_spend,
+  round(avg(o.order_value) FILTER (WHERE NOT c.loyalty_program), 2)::DOUBLE AS non_member_avg_spend,
+  round(avg(o.order_value) FILTER (WHERE c.loyalty_program)
+        - avg(o.order_value) FILTER (WHERE NOT c.loyalty_program), 2)::DOUBLE AS gap_amount,
+  round(100 * (avg(o.order_value) FILTER (WHERE c.loyalty_program)
+        - avg(o.order_value) FILTER (WHERE NOT c.loyalty_program))
+        / nullif(avg(o.order_value) FILTER (WHERE NOT c.loyalty_program), 0), 2)::DOUBLE AS gap_pct
+FROM orders o JOIN customers c ON c.customer_id = o.customer_id""")
+
+TOP_REVENUE_CITY_SQL = _q(f"""SELECT city, total_revenue, avg_delay_min FROM (
+  SELECT l.city, CAST(sum(o.order_value) AS {MONEY}) AS total_revenue, {avg_sql("d.delivery_delay", 2)} AS avg_delay_min
+  FROM customers c JOIN locations l ON l.location_id = c.location_id
+  LEFT JOIN orders o ON o.customer_id = c.customer_id LEFT JOIN deliveries d ON d.order_id = o.order_id
+  GROUP BY 1)
+WHERE total_revenue IS NOT NULL ORDER BY total_revenue DESC, city LIMIT 1""")
+
+_TIER = ("CASE WHEN d.route_efficiency IS NULL THEN 'unknown' WHEN d.route_efficiency >= 0.8 THEN 'high' "
+         "WHEN d.route_efficiency <= 0.6 THEN 'low' ELSE 'mid' END")
+
+EFFICIENCY_TIERS_SQL = _q(f"""SELECT CASE WHEN grouping(r.route_name) = 1 THEN 'tier' ELSE 'route_tier' END AS grouping,
+  r.route_name, {_TIER} AS tier, CAST(count(*) AS BIGINT) AS n_deliveries,
+  {avg_sql("d.delivery_delay", 2)} AS avg_delay_min
+FROM deliveries d LEFT JOIN routes r ON r.route_id = d.route_id
+GROUP BY GROUPING SETS (({_TIER}), (r.route_name, {_TIER}))""")
+
+
+def _factor_sql(source: str, factors: list[str], measure: str, rank_by: str) -> str:
+    long = "\n  UNION ALL ".join(
+        f"SELECT '{f}' AS factor, CAST({f} AS VARCHAR) AS level, CAST({measure} AS DOUBLE) AS y FROM src "
+        f"WHERE {f} IS NOT NULL" for f in factors)
+    return f"""src AS ({source}),
+long AS ({long}),
+fm AS (SELECT factor, avg(y) AS m FROM long GROUP BY 1),
+lv AS (SELECT factor, level, count(*) AS n, avg(y) AS lm FROM long GROUP BY 1, 2),
+per AS (
+  SELECT lv.factor, CAST(sum(lv.n) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_levels,
+    sum(lv.n * (lv.lm - fm.m) * (lv.lm - fm.m)) AS ssb, max(lv.lm) - min(lv.lm) AS spread
+  FROM lv JOIN fm USING (factor) GROUP BY 1
+),
+sst AS (SELECT long.factor, sum((y - fm.m) * (y - fm.m)) AS sst FROM long JOIN fm USING (factor) GROUP BY 1)
+SELECT factor, n_rows, n_levels, CASE WHEN sst <> 0 THEN ssb / sst END AS eta_squared, spread,
+  CAST(row_number() OVER (ORDER BY {rank_by} DESC NULLS LAST, factor) AS INTEGER) AS rank
+FROM per JOIN sst USING (factor)"""
+
+
+DELAY_FACTOR_RANKING_SQL = f"""WITH {_warehouse_ctes()},
+{_factor_sql('''SELECT d.traffic_condition, d.weather_condition, o.delivery_method, r.route_name,
+    CASE WHEN d.route_efficiency IS NULL THEN NULL ELSE ''' + _TIER + ''' END AS efficiency_tier, d.delivery_delay
+  FROM deliveries d JOIN orders o USING (order_id) LEFT JOIN routes r ON r.route_id = d.route_id
+  WHERE d.delivery_delay IS NOT NULL''',
+             ["traffic_condition", "weather_condition", "delivery_method", "route_name", "efficiency_tier"],
+             "delivery_delay", "eta_squared")}"""
+
+SATISFACTION_FACTOR_RANKING_SQL = f"""WITH {_warehouse_ctes()},
+{_factor_sql("SELECT * FROM feedback WHERE customer_satisfaction IS NOT NULL",
+             ["food_temperature", "food_freshness", "packaging_quality"], "customer_satisfaction", "spread")}"""
+
+SATISFACTION_COMBINATIONS_SQL = _q(f"""SELECT food_temperature, food_freshness, packaging_quality,
+  CAST(count(*) AS BIGINT) AS n_orders, {avg_sql("customer_satisfaction", 0)} AS avg_satisfaction,
+  CAST(rank() OVER (ORDER BY sum(customer_satisfaction) / count(*) DESC) AS INTEGER) AS rank
+FROM feedback
+WHERE food_temperature IS NOT NULL AND food_freshness IS NOT NULL AND packaging_quality IS NOT NULL
+  AND customer_satisfaction IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) >= 1""")
+
+LOYALTY_ROI_SQL = _q(f"""SELECT loyalty_program, n_customers, n_orders, revenue,
+  CAST(revenue AS DOUBLE) / nullif(sum(revenue) OVER (), 0) AS revenue_share,
+  n_orders / n_customers AS orders_per_customer, avg_spend, avg_rating,
+  avg_spend - max(CASE WHEN NOT loyalty_program THEN avg_spend END) OVER () AS spend_gap,
+  avg_rating - max(CASE WHEN NOT loyalty_program THEN avg_rating END) OVER () AS rating_gap
+FROM (
+  SELECT c.loyalty_program, CAST(count(DISTINCT c.customer_id) AS BIGINT) AS n_customers,
+    CAST(count(o.order_id) AS BIGINT) AS n_orders, CAST(sum(o.order_value) AS {MONEY}) AS revenue,
+    CAST(sum(o.order_value) AS DOUBLE) / nullif(count(o.order_id), 0) AS avg_spend,
+    avg(CAST(f.customer_rating AS DOUBLE)) AS avg_rating
+  FROM customers c LEFT JOIN orders o ON o.customer_id = c.customer_id
+  LEFT JOIN feedback f ON f.order_id = o.order_id GROUP BY 1)""")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import clean as C
+from ordermill.plans import insights as I
 from ordermill.plans import reports as R
 from ordermill.plans.jobs import dims, feed, warehouse
 from ordermill.plans.warehouse import (WarehouseStore, build_tables, clean_with_spellings, dims_as_lookups,
@@ -19,7 +20,7 @@ from ordermill.sources.store import work_dir
 BUSIEST_RESTAURANT = 17
 LATE_MINUTES = 15
 LATE_LIMIT = 100
-SAMPLE_CUSTOMER = "CUST000001"
+SAMPLE_CUSTOMER = "CUST000000002"
 TOP_ITEMS = 10
 
 
@@ -178,3 +179,45 @@ def report_head(spark, folder):
     return (R.report_head(R.delay_drivers(w), 15, "delay_drivers")
             .unionByName(R.report_head(R.city_metrics(w), 10, "city_metrics"))
             .unionByName(R.report_head(R.late_deliveries(w, LATE_MINUTES, LATE_LIMIT), 5, "late_deliveries")))
+
+
+# ---------------------------------------------------------------- analysis questions
+
+def slowest_delivery_method(spark, folder):
+    return I.slowest_delivery_method(warehouse(spark, folder))
+
+
+def efficiency_predicts_delay(spark, folder):
+    return I.efficiency_predicts_delay(warehouse(spark, folder))
+
+
+def best_food_temperature(spark, folder):
+    return I.best_food_temperature(warehouse(spark, folder))
+
+
+def loyalty_spend_gap(spark, folder):
+    return I.loyalty_spend_gap(warehouse(spark, folder))
+
+
+def top_revenue_city(spark, folder):
+    return I.top_revenue_city(warehouse(spark, folder))
+
+
+def efficiency_tiers(spark, folder):
+    return I.efficiency_tiers(warehouse(spark, folder))
+
+
+def delay_factor_ranking(spark, folder):
+    return I.delay_factor_ranking(warehouse(spark, folder))
+
+
+def satisfaction_factor_ranking(spark, folder):
+    return I.satisfaction_factor_ranking(warehouse(spark, folder))
+
+
+def satisfaction_combinations(spark, folder):
+    return I.satisfaction_combinations(warehouse(spark, folder))
+
+
+def loyalty_roi(spark, folder):
+    return I.loyalty_roi(warehouse(spark, folder))

@@ -15,16 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; configured on the session if it was unset."""
+    """The shared checkpoint folder the cluster names; configured on the session only if unset."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="ordermill-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    local = tempfile.mkdtemp(prefix="ordermill-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", local)
+    sc.setCheckpointDir(local)
+    return local
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
