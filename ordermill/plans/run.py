@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import clean as C
+from ordermill.operators import integrity as K
+from ordermill.plans import audits as A
 from ordermill.plans import insights as I
 from ordermill.plans import reports as R
-from ordermill.plans.jobs import dims, feed, warehouse
+from ordermill.plans.jobs import change_requests, dims, feed, warehouse
 from ordermill.plans.warehouse import (WarehouseStore, build_tables, clean_with_spellings, dims_as_lookups,
                                        load_feed, table_row_counts as count_rows)
 from ordermill.sources.store import work_dir
@@ -221,3 +223,56 @@ def satisfaction_combinations(spark, folder):
 
 def loyalty_roi(spark, folder):
     return I.loyalty_roi(warehouse(spark, folder))
+
+
+# ---------------------------------------------------------------- audits
+
+def feed_value_audit(spark, folder):
+    return A.feed_value_audit(feed(spark, folder))
+
+
+def _clean_and_spellings(spark, folder):
+    lookups = dims_as_lookups(dims(spark, folder))
+    s = staged(spark, folder)
+    clean, spellings = clean_with_spellings(s, lookups, None)
+    return s, lookups, clean, spellings
+
+
+def label_variants(spark, folder):
+    _, _, clean, _ = _clean_and_spellings(spark, folder)
+    return A.label_variants(feed(spark, folder), clean)
+
+
+def resend_conflicts(spark, folder):
+    return A.resend_conflicts(staged(spark, folder))
+
+
+def route_attribute_conflicts(spark, folder):
+    _, lookups, clean, _ = _clean_and_spellings(spark, folder)
+    return A.route_attribute_conflicts(clean, build_tables(clean, lookups)["routes"])
+
+
+def customer_attribute_drift(spark, folder):
+    _, _, clean, _ = _clean_and_spellings(spark, folder)
+    return A.customer_attribute_drift(clean)
+
+
+def batch_quality_report(spark, folder):
+    return A.batch_quality_report(staged(spark, folder))
+
+
+def check_unique_keys(spark, folder):
+    s, lookups, clean, spellings = _clean_and_spellings(spark, folder)
+    return K.check_unique_keys(A.undeduplicated_tables(s, lookups, clean, spellings))
+
+
+def check_column_rules(spark, folder):
+    return A.check_column_rules(feed(spark, folder))
+
+
+def check_foreign_keys(spark, folder):
+    return A.foreign_keys_after_deletes(warehouse(spark, folder), change_requests(spark, folder))
+
+
+def integrity_audit(spark, folder):
+    return A.integrity_audit(warehouse(spark, folder))
