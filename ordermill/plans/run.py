@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.operators import changes as X
 from ordermill.operators import clean as C
 from ordermill.operators import integrity as K
 from ordermill.plans import audits as A
 from ordermill.plans import insights as I
 from ordermill.plans import reports as R
 from ordermill.plans.jobs import change_requests, dims, feed, warehouse
-from ordermill.plans.warehouse import (WarehouseStore, build_tables, clean_with_spellings, dims_as_lookups,
-                                       load_feed, table_row_counts as count_rows)
-from ordermill.sources.store import work_dir
+from ordermill.plans.warehouse import (WarehouseStore, build_tables, clean_with_spellings, dims_as_lookups, fork,
+                                       load_feed, publish_changes, table_row_counts as count_rows)
+from ordermill.sources.store import materialize, work_dir
 
 # Parameters the reports are run with by default.
 BUSIEST_RESTAURANT = 17
@@ -276,3 +277,32 @@ def check_foreign_keys(spark, folder):
 
 def integrity_audit(spark, folder):
     return A.integrity_audit(warehouse(spark, folder))
+
+
+# ---------------------------------------------------------------- change requests
+
+def _change_job(spark, folder, change, purpose, audit=True):
+    """Apply `change` to a fork of the folder's warehouse and publish the changed tables as one snapshot."""
+    base = warehouse(spark, folder)
+    store = WarehouseStore(spark, work_dir(spark, purpose))
+    start = fork(base, store)
+    changed, report = change(start.core, change_requests(spark, folder))
+    report = materialize(report, purpose)
+    publish_changes(store, start, {t: df for t, df in changed.items() if df is not start.core.get(t)}, audit)
+    return report
+
+
+def delete_orders_cascade(spark, folder):
+    return _change_job(spark, folder, X.delete_orders_cascade, "delete_orders_cascade")
+
+
+def delete_lookups_set_null(spark, folder):
+    return _change_job(spark, folder, X.delete_lookups_set_null, "delete_lookups_set_null")
+
+
+def delete_restrict(spark, folder):
+    return _change_job(spark, folder, X.delete_restrict, "delete_restrict")
+
+
+def rekey_cascade(spark, folder):
+    return _change_job(spark, folder, X.rekey_cascade, "rekey_cascade")

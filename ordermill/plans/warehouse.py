@@ -243,3 +243,30 @@ def table_row_counts(warehouse: Warehouse) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def fork(base: Warehouse, store: WarehouseStore) -> Warehouse:
+    """Start `store` from `base`'s snapshot without copying data: the first manifest lists base's segments."""
+    load_id = new_load_id()
+    segments = {t: list(base.manifest["tables"].get(t, [])) for t in ALL_SCHEMAS}
+    store.publish(load_id, segments, None, replaced=frozenset(ALL_SCHEMAS), note={"forked_from": base.snapshot_id})
+    return store.open(load_id)
+
+
+def publish_changes(store: WarehouseStore, base: Warehouse, changed: dict[str, DataFrame], audit: bool = True) -> Warehouse:
+    """Write changed tables as new segments, audit keys on the result, and publish them in one commit."""
+    from ordermill.operators.integrity import check_foreign_keys, check_unique_keys
+
+    load_id = new_load_id()
+    segments, frames = {}, dict(base.core)
+    for t, df in changed.items():
+        path = store.write_segment(load_id, t, df)
+        segments[t] = [path]
+        frames[t] = store.spark.read.schema(ALL_SCHEMAS[t]).parquet(path)
+    if audit:
+        dupes = check_unique_keys(frames).limit(5).collect()
+        orphan_rows = check_foreign_keys(frames).limit(5).collect()
+        if dupes or orphan_rows:
+            raise IntegrityError(f"change refused: duplicate keys {dupes}, orphan foreign keys {orphan_rows}")
+    snapshot = store.publish(load_id, segments, base, replaced=frozenset(segments))
+    return store.open(snapshot)
