@@ -7,12 +7,15 @@ report jobs run on the published warehouse (see ``ordermill.plans.jobs``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.operators import changes as X
 from ordermill.operators import clean as C
 from ordermill.operators import integrity as K
+from ordermill.operators import sketches as S
 from ordermill.plans import audits as A
 from ordermill.plans import insights as I
+from ordermill.plans import models as M
 from ordermill.plans import reports as R
 from ordermill.plans.jobs import change_requests, dims, feed, warehouse
 from ordermill.plans.warehouse import (WarehouseStore, build_tables, clean_with_spellings, dims_as_lookups, fork,
@@ -306,3 +309,48 @@ def delete_restrict(spark, folder):
 
 def rekey_cascade(spark, folder):
     return _change_job(spark, folder, X.rekey_cascade, "rekey_cascade")
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+def approx_distinct_customers_by_restaurant(spark, folder):
+    out = S.approx_distinct_per_group(warehouse(spark, folder)["orders"], "restaurant_id", "customer_id")
+    return out.select("restaurant_id", F.col("n_rows").alias("n_orders"), F.col("est_distinct").alias("est_customers"))
+
+
+def approx_delay_quantiles(spark, folder):
+    w = warehouse(spark, folder)
+    rows = w["orders"].select("order_id", "delivery_method").join(
+        w["deliveries"].select("order_id", "delivery_delay"), "order_id")
+    q = S.approx_quantiles(rows, "delivery_method", "delivery_delay", [0.5, 0.9, 0.99])
+    return q.select("delivery_method", F.col("n").alias("n_delays"), F.col("q0").alias("p50"),
+                    F.col("q1").alias("p90"), F.col("q2").alias("p99"))
+
+
+def approx_frequent_food_items(spark, folder):
+    return S.frequent_items(warehouse(spark, folder)["order_items"], "food_item", support=0.02, error=0.004)
+
+
+# ---------------------------------------------------------------- models
+
+def delay_regression(spark, folder):
+    coefficients = M.delay_regression(warehouse(spark, folder))
+    M.save_coefficients(spark, coefficients, "delay_regression")
+    return coefficients
+
+
+def satisfaction_regression(spark, folder):
+    return M.satisfaction_regression(warehouse(spark, folder))
+
+
+def efficiency_calibration(spark, folder):
+    return M.efficiency_calibration(warehouse(spark, folder))
+
+
+def late_delivery_classifier(spark, folder):
+    scored, _ = M.late_delivery_classifier(warehouse(spark, folder))
+    return scored
+
+
+def satisfaction_feature_importance(spark, folder):
+    return M.satisfaction_feature_importance(warehouse(spark, folder))
