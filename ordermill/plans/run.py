@@ -20,7 +20,9 @@ from ordermill.plans import reports as R
 from ordermill.plans.jobs import change_requests, dims, feed, warehouse
 from ordermill.plans.warehouse import (WarehouseStore, build_tables, clean_with_spellings, dims_as_lookups, fork,
                                        load_feed, publish_changes, table_row_counts as count_rows)
+from ordermill.sources.feed import table_path
 from ordermill.sources.store import materialize, work_dir
+from ordermill.streaming.feed_stream import ALERTS, HOURLY, hourly_report, run_feed_stream, stream_paths
 
 # Parameters the reports are run with by default.
 BUSIEST_RESTAURANT = 17
@@ -354,3 +356,23 @@ def late_delivery_classifier(spark, folder):
 
 def satisfaction_feature_importance(spark, folder):
     return M.satisfaction_feature_importance(warehouse(spark, folder))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _streamed(spark, folder):
+    store_root, checkpoint = stream_paths(work_dir(spark, "stream"))
+    store = WarehouseStore(spark, store_root)
+    return run_feed_stream(spark, table_path(folder, "order_feed"), dims(spark, folder), store, checkpoint)
+
+
+def stream_load(spark, folder):
+    return _streamed(spark, folder)["orders"]
+
+
+def stream_late_alerts(spark, folder):
+    return _streamed(spark, folder)[ALERTS]
+
+
+def stream_hourly_delay(spark, folder):
+    return hourly_report(_streamed(spark, folder)[HOURLY])

@@ -27,7 +27,7 @@ from ordermill.operators import normalize as N
 from ordermill.operators.clean import Lookups, apply_spellings, candidate_rows, cleaning_counts
 from ordermill.operators.clean import first_row_per_key, fixed_spellings, reject_rows, spelling_map, stage_feed
 from ordermill.operators.integrity import new_key_conflicts, new_orphans
-from ordermill.schema import TABLE_NAMES, TABLE_SCHEMAS
+from ordermill.schema import CLEAN_SCHEMA, TABLE_NAMES, TABLE_SCHEMAS
 from ordermill.sources import files
 from ordermill.sources.store import materialize
 
@@ -35,7 +35,9 @@ from ordermill.sources.store import materialize
 REJECTS = "rejects"
 LABELS = "labels"
 CLEANING = "cleaning_report"
+CLEAN_ROWS = "clean_rows"
 SIDE_SCHEMAS = {
+    CLEAN_ROWS: CLEAN_SCHEMA,
     REJECTS: "feed_seq bigint, order_id string, column_name string, rule string",
     LABELS: "column_name string, fold string, label string",
     CLEANING: "load_id string, rows_in bigint, dropped_missing_keys bigint, rejected bigint, "
@@ -48,7 +50,7 @@ APPEND_KEYS = {
     "locations": ["location_id"], "cuisines": ["cuisine_id"], "routes": ["route_id"],
     "restaurants": ["restaurant_id"], "customers": ["customer_id"], "orders": ["order_id"],
     "order_items": ["order_id", "food_item"], "deliveries": ["order_id"], "feedback": ["order_id"],
-    REJECTS: ["feed_seq"], LABELS: ["column_name", "fold"],
+    REJECTS: ["feed_seq"], LABELS: ["column_name", "fold"], CLEAN_ROWS: ["order_id"],
 }
 
 
@@ -109,6 +111,9 @@ class WarehouseStore:
             return None
         m = self.manifest(snapshot_id)
         tables = {t: self.read_table(t, m["tables"].get(t, [])) for t in ALL_SCHEMAS}
+        for t, segs in m["tables"].items():
+            if t not in tables and segs:
+                tables[t] = self.spark.read.parquet(*segs)
         return Warehouse(tables, snapshot_id, m)
 
     def write_segment(self, load_id: str, table: str, df: DataFrame) -> str:
@@ -123,7 +128,8 @@ class WarehouseStore:
         Tables in `replaced` consist of the new segments only; every other table
         keeps the base snapshot's segments and gains the new ones.
         """
-        tables = {t: list(base.manifest["tables"].get(t, [])) if base is not None else [] for t in ALL_SCHEMAS}
+        names = set(ALL_SCHEMAS) | set(segments) | set(base.manifest["tables"] if base is not None else [])
+        tables = {t: list(base.manifest["tables"].get(t, [])) if base is not None else [] for t in names}
         for t, segs in segments.items():
             tables[t] = list(segs) if t in replaced else tables[t] + list(segs)
         manifest = {"snapshot_id": load_id, "parent": base.snapshot_id if base else None,
@@ -194,12 +200,17 @@ class LoadResult:
     added: dict[str, int]
 
 
-def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, order_by_batch: bool = False) -> LoadResult:
+def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, order_by_batch: bool = False,
+              derived=None) -> LoadResult:
     """Load feed rows onto the published snapshot (or onto the lookup rows if there is none).
 
     Insert-only: stored rows, ids and spellings always win; a feed already
     loaded adds nothing.  Rejected rows go to the rejects table.  The new rows
     are audited against the snapshot before one atomic publish.
+
+    `derived(new_clean_rows, base)` may return further tables computed from the
+    newly stored clean rows, as {name: (frame, replace)}; they are written and
+    published in the same commit, so they can never drift from the tables.
     """
     spark = store.spark
     base = store.open()
@@ -222,16 +233,23 @@ def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, order_by_ba
     new[LABELS] = append_only(spellings, old[LABELS] if old else None, APPEND_KEYS[LABELS])
     load_id = new_load_id()
     new[CLEANING] = cleaning_counts(staged).select(F.lit(load_id).alias("load_id"), "*")
+    new[CLEAN_ROWS] = clean
+    replaced = set()
+    if derived is not None:
+        for name, (frame, replace) in derived(clean, base).items():
+            new[name] = frame
+            if replace:
+                replaced.add(name)
 
     segments, counts = {}, {}
     for t, df in new.items():
         path = store.write_segment(load_id, t, df)
-        written = spark.read.schema(ALL_SCHEMAS[t]).parquet(path)
+        written = spark.read.schema(df.schema).parquet(path)
         new[t] = written
         segments[t] = [path]
         counts[t] = written.count()
     audit_new_rows({t: new[t] for t in TABLE_NAMES}, {t: old[t] for t in TABLE_NAMES} if old else None)
-    snapshot_id = store.publish(load_id, segments, base, note={"added": counts})
+    snapshot_id = store.publish(load_id, segments, base, replaced=frozenset(replaced), note={"added": counts})
     return LoadResult(snapshot_id, store.open(snapshot_id), counts)
 
 
