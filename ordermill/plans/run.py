@@ -15,9 +15,10 @@ from ordermill.operators import integrity as K
 from ordermill.operators import sketches as S
 from ordermill.plans import audits as A
 from ordermill.plans import insights as I
+from ordermill.plans import loads as L
 from ordermill.plans import models as M
 from ordermill.plans import reports as R
-from ordermill.plans.jobs import change_requests, dims, feed, warehouse
+from ordermill.plans.jobs import change_requests, dims, feed, load_batches, warehouse
 from ordermill.plans.warehouse import (WarehouseStore, build_tables, clean_with_spellings, dims_as_lookups, fork,
                                        load_feed, publish_changes, table_row_counts as count_rows)
 from ordermill.sources.feed import table_path
@@ -376,3 +377,31 @@ def stream_late_alerts(spark, folder):
 
 def stream_hourly_delay(spark, folder):
     return hourly_report(_streamed(spark, folder)[HOURLY])
+
+
+# ---------------------------------------------------------------- operating the load
+
+def reload_check(spark, folder):
+    store = WarehouseStore(spark, work_dir(spark, "reload_check"))
+    return materialize(L.reload_check(store, feed(spark, folder), dims(spark, folder)), "reload_check")
+
+
+def incremental_load(spark, folder):
+    """Lookups as a batch-by-batch load leaves them (ids of new names assigned per batch)."""
+    lookups = dims_as_lookups(dims(spark, folder))
+    clean, _ = clean_with_spellings(staged(spark, folder), lookups, None)
+    return L.lookup_ids_by_batch(clean, dims(spark, folder))
+
+
+def resume_load(spark, folder):
+    store = WarehouseStore(spark, work_dir(spark, "resume_load"))
+    return materialize(L.resume_load(store, feed(spark, folder), staged(spark, folder), dims(spark, folder),
+                                     load_batches(spark, folder)), "resume_load")
+
+
+def refresh_reports(spark, folder):
+    return L.refresh_reports(spark, warehouse(spark, folder), work_dir(spark, "reports"))
+
+
+def register_catalog(spark, folder):
+    return L.register_catalog(spark, warehouse(spark, folder))
