@@ -405,3 +405,7 @@ def refresh_reports(spark, folder):
 
 def register_catalog(spark, folder):
     return L.register_catalog(spark, warehouse(spark, folder))
+
+
+def apply_change_requests(spark, folder):
+    return _change_job(spark, folder, X.apply_change_requests, "apply_change_requests")
