@@ -440,3 +440,124 @@ FROM (
     avg(CAST(f.customer_rating AS DOUBLE)) AS avg_rating
   FROM customers c LEFT JOIN orders o ON o.customer_id = c.customer_id
   LEFT JOIN feedback f ON f.order_id = o.order_id GROUP BY 1)""")
+
+
+def _precise(c: str) -> str:
+    return f"TRY_CAST({c} AS DECIMAL(38,18))"
+
+
+def _value_audit_rows() -> str:
+    parts = []
+    for c in FEED_BUSINESS:
+        if c in NUMBER_RULES:
+            r = NUMBER_RULES[c]
+            invalid = f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT ok_{c})"
+            conds = []
+            if r.low is not None:
+                conds.append(f"{_precise(c)} < {r.low} OR (rd_{c} IS NULL AND neg_{c})")
+            if r.high is not None:
+                conds.append(f"{_precise(c)} > {r.high} OR (rd_{c} IS NULL AND NOT neg_{c})")
+            clamped = (f"count(*) FILTER (WHERE ok_{c} AND ({' OR '.join(conds)}))" if conds else "0")
+        elif c in TIME_COLUMNS:
+            invalid = f"count(*) FILTER (WHERE {c} IS NOT NULL AND t_{c} IS NULL)"
+            clamped = "0"
+        else:
+            invalid, clamped = "0", "0"
+        parts.append(f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_null, "
+                     f"CAST({invalid} AS BIGINT) AS n_invalid, CAST({clamped} AS BIGINT) AS n_clamped, "
+                     f"CAST(count(*) - count(*) FILTER (WHERE {c} IS NULL) - {invalid} AS BIGINT) AS n_valid FROM p1")
+    return "\nUNION ALL ".join(parts)
+
+
+FEED_VALUE_AUDIT_SQL = f"WITH {_parse_ctes()}\n{_value_audit_rows()}"
+
+LABEL_VARIANTS_SQL = f"""WITH {_clean_ctes()},
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS col, feed_seq, {c} AS v FROM f WHERE {c} IS NOT NULL"
+                             for c in LABEL_COLUMNS)}),
+groups AS (SELECT col, {fold("v")} AS fold, count(*) AS n_rows, count(DISTINCT v) AS n_spellings,
+             arg_min(v, feed_seq) AS first_v FROM long GROUP BY 1, 2),
+kept AS ({" UNION ".join(f"SELECT DISTINCT '{c}' AS col, {fold(c)} AS fold, {c} AS label FROM clean "
+                         f"WHERE {c} IS NOT NULL" for c in LABEL_COLUMNS)})
+SELECT g.col AS column_name, coalesce(k.label, g.first_v) AS label, CAST(g.n_spellings AS BIGINT) AS n_spellings,
+  CAST(g.n_rows AS BIGINT) AS n_rows
+FROM groups g LEFT JOIN kept k ON k.col = g.col AND k.fold = g.fold"""
+
+ROUTE_ATTRIBUTE_CONFLICTS_SQL = _q("""SELECT c.route_taken AS route_name, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(count(DISTINCT struct_pack(t := c.route_type, s := c.small_route, b := c.bike_friendly_route)) AS BIGINT)
+    AS n_combinations,
+  any_value(r.route_type) AS kept_route_type, any_value(r.small_route) AS kept_small_route,
+  any_value(r.bike_friendly) AS kept_bike_friendly
+FROM clean c LEFT JOIN routes r ON r.route_name = c.route_taken
+WHERE c.route_taken IS NOT NULL GROUP BY 1 HAVING n_combinations > 1""")
+
+
+def _changed_list(cols: list[str], expr=lambda c: c) -> str:
+    items = ", ".join(
+        f"CASE WHEN count(DISTINCT {expr(c)}) + max(CASE WHEN {expr(c)} IS NULL THEN 1 ELSE 0 END) > 1 "
+        f"THEN '{c}' END" for c in cols)
+    return f"list_sort(list_filter([{items}], lambda x: x IS NOT NULL))"
+
+
+CUSTOMER_ATTRIBUTE_DRIFT_SQL = _q(f"""SELECT customer_id, CAST(count(*) AS BIGINT) AS n_orders,
+  {_changed_list(["age", "gender", "location", "order_history", "order_frequency", "loyalty_program",
+                  "preferred_cuisine"])} AS changed_columns,
+  min(struct_pack(s := feed_seq, l := location)).l AS first_location,
+  max(struct_pack(s := feed_seq, l := location)).l AS last_location
+FROM clean GROUP BY 1 HAVING len(changed_columns) > 0""")
+
+_BUSINESS_NO_KEY = [c for c in FEED_BUSINESS if c != "order_id"]
+
+
+def _cmp(c: str) -> str:
+    return fold(c) if c in LABEL_COLUMNS else c
+
+
+RESEND_CONFLICTS_SQL = f"""WITH {_parse_ctes()},
+cand AS (SELECT * FROM staged WHERE has_keys AND breach IS NULL),
+per AS (
+  SELECT order_id, CAST(count(*) AS BIGINT) AS n_rows,
+    CAST(count(DISTINCT struct_pack({", ".join(f"{c} := {_cmp(c)}" for c in _BUSINESS_NO_KEY)})) AS BIGINT)
+      AS n_versions,
+    min(feed_seq) AS first_feed_seq, max(feed_seq) AS last_feed_seq,
+    {_changed_list(_BUSINESS_NO_KEY, _cmp)} AS changed_columns
+  FROM cand GROUP BY 1)
+SELECT * FROM per WHERE n_rows >= 2 AND n_versions >= 2"""
+
+BATCH_QUALITY_REPORT_SQL = f"""WITH {_clean_ctes()},
+out_rows AS (SELECT batch_id, count(*) AS n FROM win GROUP BY 1)
+SELECT s.batch_id, CAST(count(*) AS BIGINT) AS rows_in,
+  CAST(count(*) FILTER (WHERE NOT has_keys) AS BIGINT) AS dropped_missing_keys,
+  CAST(count(*) FILTER (WHERE has_keys AND breach IS NOT NULL) AS BIGINT) AS rejected,
+  CAST(count(*) FILTER (WHERE has_keys AND breach IS NULL) - coalesce(any_value(o.n), 0) AS BIGINT) AS dropped_duplicates,
+  CAST(coalesce(any_value(o.n), 0) AS BIGINT) AS rows_out,
+  CAST(count(*) FILTER (WHERE s.order_time < s.received_at - INTERVAL 24 HOURS) AS BIGINT) AS late_rows
+FROM staged s LEFT JOIN out_rows o USING (batch_id) GROUP BY 1"""
+
+
+def _lookup_by_batch(kind: str, dim: str, id_col: str, name_col: str, feed_col: str) -> str:
+    return f"""SELECT '{kind}' AS lookup, CAST({id_col} AS BIGINT) AS id, {name_col} AS name FROM {dim}
+  UNION ALL
+  SELECT '{kind}', CAST((SELECT max({id_col}) FROM {dim}) + row_number() OVER (ORDER BY b, n) AS BIGINT), n
+  FROM (SELECT {feed_col} AS n, arg_min(batch_id, feed_seq) AS b FROM clean WHERE {feed_col} IS NOT NULL
+        AND {fold(feed_col)} NOT IN (SELECT {fold(name_col)} FROM {dim}) GROUP BY 1)"""
+
+
+INCREMENTAL_LOAD_SQL = f"""WITH {_clean_ctes()}
+{_lookup_by_batch("city", "city_dim", "location_id", "city", "location")}
+UNION ALL {_lookup_by_batch("cuisine", "cuisine_dim", "cuisine_id", "cuisine_name", "preferred_cuisine")}
+UNION ALL {_lookup_by_batch("route", "route_dim", "route_id", "route_name", "route_taken")}"""
+
+DELETE_ORDERS_CASCADE_SQL = _q("""SELECT t AS table_name, CAST(before AS BIGINT) AS rows_before,
+  CAST(removed AS BIGINT) AS rows_removed, CAST(before - removed AS BIGINT) AS rows_after FROM (
+  SELECT 'orders' AS t, (SELECT count(*) FROM orders) AS before,
+    (SELECT count(*) FROM orders WHERE order_id IN (SELECT trim(old_key) FROM change_requests
+      WHERE entity = 'order' AND action = 'delete')) AS removed
+  UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items),
+    (SELECT count(*) FROM order_items WHERE order_id IN (SELECT trim(old_key) FROM change_requests
+      WHERE entity = 'order' AND action = 'delete'))
+  UNION ALL SELECT 'deliveries', (SELECT count(*) FROM deliveries),
+    (SELECT count(*) FROM deliveries WHERE order_id IN (SELECT trim(old_key) FROM change_requests
+      WHERE entity = 'order' AND action = 'delete'))
+  UNION ALL SELECT 'feedback', (SELECT count(*) FROM feedback),
+    (SELECT count(*) FROM feedback WHERE order_id IN (SELECT trim(old_key) FROM change_requests
+      WHERE entity = 'order' AND action = 'delete')))""")
