@@ -48,7 +48,8 @@ def clean_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return C.reject_rows(staged(spark, folder))
+    """Rejected rows with their first breach, written as a rejects table under the shared folder."""
+    return materialize(C.reject_rows(staged(spark, folder)), "rejects")
 
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
