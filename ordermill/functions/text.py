@@ -65,14 +65,15 @@ def _accent_table() -> tuple[str, str]:
 
 
 def fold_label(col: Column) -> Column:
-    """Fold key of a label: decompose, drop combining marks, case-fold.
+    """Fold key of a label: decompose, drop combining marks, lower-case.
 
     Two spellings are the same label iff their fold keys are equal, e.g.
-    'Ölmstad', 'O\\u0308lmstad', 'olmstad' and 'OLMSTAD'.
+    'Ölmstad', 'O\\u0308lmstad', 'olmstad' and 'OLMSTAD'.  Case is folded by
+    per-character lower-casing, which Spark, Python and SQL engines agree on.
     """
     src, dst = _accent_table()
     no_marks = F.regexp_replace(F.translate(col, src, dst), r"\p{M}+", "")
-    return F.lower(F.upper(no_marks))
+    return F.lower(no_marks)
 
 
 def fold_python(text: str | None) -> str | None:
@@ -81,5 +82,5 @@ def fold_python(text: str | None) -> str | None:
         return None
     nfd = unicodedata.normalize("NFD", text)
     stripped = "".join(c for c in nfd if not unicodedata.category(c).startswith("M"))
-    return stripped.upper().lower()
+    return stripped.lower()
 

@@ -10,6 +10,7 @@ again.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -55,9 +56,21 @@ def input_fingerprint(spark: SparkSession, folder: str, names: tuple[str, ...])
     return h.hexdigest()[:24]
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Hash of this library's source, so a snapshot built by other code is never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha256()
+    for dirpath, _, names in sorted(os.walk(root)):
+        for name in sorted(n for n in names if n.endswith(".py")):
+            with open(os.path.join(dirpath, name), "rb") as fh:
+                h.update(fh.read())
+    return h.hexdigest()[:12]
+
+
 def warehouse_root(spark: SparkSession, folder: str) -> str:
     key = input_fingerprint(spark, folder, ("order_feed", "city_dim", "cuisine_dim", "route_dim"))
-    return os.path.join(checkpoint_root(spark), "ordermill", "warehouse", key)
+    return os.path.join(checkpoint_root(spark), "ordermill", "warehouse", f"{key}-{code_fingerprint()}")
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:

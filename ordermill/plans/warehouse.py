@@ -197,7 +197,6 @@ def audit_new_rows(new: dict[str, DataFrame], old: dict[str, DataFrame] | None)
 class LoadResult:
     snapshot_id: str
     warehouse: Warehouse
-    added: dict[str, int]
 
 
 def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, order_by_batch: bool = False,
@@ -241,16 +240,14 @@ def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, order_by_ba
             if replace:
                 replaced.add(name)
 
-    segments, counts = {}, {}
+    segments = {}
     for t, df in new.items():
         path = store.write_segment(load_id, t, df)
-        written = spark.read.schema(df.schema).parquet(path)
-        new[t] = written
+        new[t] = spark.read.schema(df.schema).parquet(path)
         segments[t] = [path]
-        counts[t] = written.count()
     audit_new_rows({t: new[t] for t in TABLE_NAMES}, {t: old[t] for t in TABLE_NAMES} if old else None)
-    snapshot_id = store.publish(load_id, segments, base, replaced=frozenset(replaced), note={"added": counts})
-    return LoadResult(snapshot_id, store.open(snapshot_id), counts)
+    snapshot_id = store.publish(load_id, segments, base, replaced=frozenset(replaced))
+    return LoadResult(snapshot_id, store.open(snapshot_id))
 
 
 def table_row_counts(warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,7 @@ import unicodedata
 
 def fold(text):
     nfd = unicodedata.normalize("NFD", text)
-    return "".join(c for c in nfd if not unicodedata.category(c).startswith("M")).upper().lower()
+    return "".join(c for c in nfd if not unicodedata.category(c).startswith("M")).lower()
 
 
 def replay(tables, requests):
