@@ -561,3 +561,77 @@ DELETE_ORDERS_CASCADE_SQL = _q("""SELECT t AS table_name, CAST(before AS BIGINT)
   UNION ALL SELECT 'feedback', (SELECT count(*) FROM feedback),
     (SELECT count(*) FROM feedback WHERE order_id IN (SELECT trim(old_key) FROM change_requests
       WHERE entity = 'order' AND action = 'delete')))""")
+
+_REQ = f"""req AS (
+  SELECT request_id, entity, action, {_trimmed("old_key")} AS old_key FROM change_requests
+)"""
+
+DELETE_RESTRICT_SQL = f"""WITH {_warehouse_ctes()},
+{_REQ},
+judged AS (
+  SELECT q.request_id, q.entity, q.old_key,
+    CASE WHEN q.entity = 'customer' THEN (SELECT count(*) FROM orders o WHERE o.customer_id = q.old_key)
+         ELSE (SELECT count(*) FROM orders o WHERE o.restaurant_id =
+               TRY_CAST(regexp_extract(q.old_key, '^[+-]?[0-9]+') AS INTEGER)
+               AND regexp_full_match(q.old_key, '{_NUM}')) END AS n,
+    CASE WHEN q.entity = 'customer' THEN q.old_key IN (SELECT customer_id FROM customers)
+         ELSE regexp_full_match(q.old_key, '{_NUM}') AND
+              TRY_CAST(regexp_extract(q.old_key, '^[+-]?[0-9]+') AS INTEGER) IN (SELECT restaurant_id FROM restaurants)
+    END AS present
+  FROM req q WHERE q.action = 'delete' AND q.entity IN ('customer', 'restaurant')
+)
+SELECT request_id, entity, old_key,
+  CASE WHEN n > 0 THEN 'refused' WHEN present THEN 'deleted' ELSE 'unknown' END AS status,
+  CAST(CASE WHEN n > 0 THEN n ELSE 0 END AS BIGINT) AS blocking_orders
+FROM judged"""
+
+DELETE_LOOKUPS_SET_NULL_SQL = f"""WITH {_warehouse_ctes()},
+{_REQ},
+gone AS (
+  SELECT 'city' AS lookup, location_id AS id FROM locations
+    WHERE {fold("city")} IN (SELECT {fold("old_key")} FROM req WHERE entity = 'city' AND action = 'delete')
+  UNION ALL SELECT 'cuisine', cuisine_id FROM cuisines
+    WHERE {fold("cuisine_name")} IN (SELECT {fold("old_key")} FROM req WHERE entity = 'cuisine' AND action = 'delete')
+  UNION ALL SELECT 'route', route_id FROM routes
+    WHERE {fold("route_name")} IN (SELECT {fold("old_key")} FROM req WHERE entity = 'route' AND action = 'delete')
+)
+SELECT l.lookup,
+  CAST((SELECT count(*) FROM gone g WHERE g.lookup = l.lookup) AS BIGINT) AS members_removed,
+  CAST(CASE l.lookup
+    WHEN 'city' THEN (SELECT count(*) FROM customers WHERE location_id IN (SELECT id FROM gone WHERE lookup = 'city'))
+    WHEN 'cuisine' THEN (SELECT count(*) FROM customers WHERE cuisine_id IN (SELECT id FROM gone WHERE lookup = 'cuisine'))
+    ELSE (SELECT count(*) FROM deliveries WHERE route_id IN (SELECT id FROM gone WHERE lookup = 'route')) END
+  AS BIGINT) AS references_nulled
+FROM (VALUES ('city'), ('cuisine'), ('route')) l(lookup)"""
+
+CHECK_FOREIGN_KEYS_SQL = f"""WITH {_warehouse_ctes()},
+{_REQ},
+dels AS (SELECT entity, old_key FROM req WHERE action = 'delete'),
+p_orders AS (SELECT * FROM orders WHERE order_id NOT IN (SELECT old_key FROM dels WHERE entity = 'order')),
+p_customers AS (SELECT * FROM customers
+  WHERE customer_id NOT IN (SELECT old_key FROM dels WHERE entity = 'customer')),
+p_restaurants AS (SELECT restaurant_id FROM restaurants WHERE restaurant_id NOT IN (
+  SELECT TRY_CAST(regexp_extract(old_key, '^[+-]?[0-9]+') AS INTEGER) FROM dels
+  WHERE entity = 'restaurant' AND regexp_full_match(old_key, '{_NUM}'))),
+p_locations AS (SELECT location_id FROM locations
+  WHERE {fold("city")} NOT IN (SELECT {fold("old_key")} FROM dels WHERE entity = 'city')),
+p_cuisines AS (SELECT cuisine_id FROM cuisines
+  WHERE {fold("cuisine_name")} NOT IN (SELECT {fold("old_key")} FROM dels WHERE entity = 'cuisine')),
+p_routes AS (SELECT route_id FROM routes
+  WHERE {fold("route_name")} NOT IN (SELECT {fold("old_key")} FROM dels WHERE entity = 'route')),
+found AS (
+  SELECT 'customers' AS child_table, 'location_id' AS fk_column, CAST(location_id AS VARCHAR) AS fk_value
+    FROM p_customers WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM p_locations)
+  UNION ALL SELECT 'customers', 'cuisine_id', CAST(cuisine_id AS VARCHAR) FROM p_customers
+    WHERE cuisine_id IS NOT NULL AND cuisine_id NOT IN (SELECT cuisine_id FROM p_cuisines)
+  UNION ALL SELECT 'orders', 'customer_id', customer_id FROM p_orders
+    WHERE customer_id NOT IN (SELECT customer_id FROM p_customers)
+  UNION ALL SELECT 'orders', 'restaurant_id', CAST(restaurant_id AS VARCHAR) FROM p_orders
+    WHERE restaurant_id NOT IN (SELECT restaurant_id FROM p_restaurants)
+  UNION ALL SELECT 'order_items', 'order_id', order_id FROM order_items WHERE order_id NOT IN (SELECT order_id FROM p_orders)
+  UNION ALL SELECT 'deliveries', 'order_id', order_id FROM deliveries WHERE order_id NOT IN (SELECT order_id FROM p_orders)
+  UNION ALL SELECT 'deliveries', 'route_id', CAST(route_id AS VARCHAR) FROM deliveries
+    WHERE route_id IS NOT NULL AND route_id NOT IN (SELECT route_id FROM p_routes)
+  UNION ALL SELECT 'feedback', 'order_id', order_id FROM feedback WHERE order_id NOT IN (SELECT order_id FROM p_orders)
+)
+SELECT child_table, fk_column, fk_value, CAST(count(*) AS BIGINT) AS n_rows FROM found GROUP BY 1, 2, 3"""
