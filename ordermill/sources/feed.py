@@ -43,8 +43,23 @@ def _require_columns(spark: SparkSession, path: str, required: list[str]) -> Non
 
 
 def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The feed exactly as landed, with the fixed schema and no value changes."""
-    _require_columns(spark, path, FEED_META + FEED_BUSINESS)
+    """The feed exactly as landed, with the fixed schema and no value changes.
+
+    Parquet is read by column name.  A headed CSV (path ending in .csv) is read
+    with every column as text, quotes escaped by doubling, and its header checked
+    for the same columns; the bookkeeping columns are then cast to their types.
+    """
+    required = FEED_META + FEED_BUSINESS
+    if path.lower().endswith(".csv"):
+        header = spark.read.option("header", True).csv(path).columns
+        missing = [c for c in required if c not in header]
+        if missing:
+            raise MissingColumnsError(f"{path} lacks required columns: {', '.join(missing)}")
+        text = spark.read.option("header", True).option("escape", '"').option("multiLine", True).schema(
+            ", ".join(f"`{c}` string" for c in header)).csv(path)
+        return text.select(F.col("feed_seq").cast("bigint"), F.col("batch_id").cast("bigint"),
+                           F.col("received_at").cast("timestamp_ntz"), *[F.col(c) for c in FEED_BUSINESS])
+    _require_columns(spark, path, required)
     return spark.read.schema(FEED_READ_SCHEMA).parquet(path)
 
 
