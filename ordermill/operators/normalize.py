@@ -40,7 +40,12 @@ def columns_of(table: str) -> list[str]:
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select and cast to the table's declared columns and types."""
-    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in ddl_columns(TABLE_SCHEMAS[table])])
+    return conform_to(df, TABLE_SCHEMAS[table])
+
+
+def conform_to(df: DataFrame, ddl: str) -> DataFrame:
+    """Select and cast to the columns and types of a DDL column list."""
+    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in ddl_columns(ddl)])
 
 
 def new_lookup_members(clean: DataFrame, existing: DataFrame, spec: LookupSpec) -> DataFrame:

@@ -32,14 +32,24 @@ def a2(col: str) -> Column:
     return avg2(F.col(col), SCALES[col])
 
 
-def delivered_orders(w: Warehouse) -> DataFrame:
-    """Orders inner-joined to deliveries and left-joined to feedback: one row per delivered order."""
-    return w["orders"].join(w["deliveries"], "order_id").join(w["feedback"], "order_id", "left")
+def order_facts(w: Warehouse) -> DataFrame:
+    """Orders left-joined to deliveries (with route name and type) and feedback: one row per order.
 
+    Read from the stored order_facts table when the snapshot maintains it, so
+    reports scan one table instead of shuffling three on order_id.
+    """
+    if w.has_facts:
+        return w["order_facts"]
+    routes = w["routes"].select("route_id", "route_name", "route_type")
+    deliveries = w["deliveries"].join(sized(routes), "route_id", "left").withColumn("has_delivery", F.lit(True))
+    feedback = w["feedback"].withColumn("has_feedback", F.lit(True))
+    return (w["orders"].join(deliveries, "order_id", "left").join(feedback, "order_id", "left")
+            .fillna(False, ["has_delivery", "has_feedback"]))
 
-def order_facts(w: Warehouse) -> DataFrame:
-    """Orders left-joined to deliveries and feedback: one row per order."""
-    return w["orders"].join(w["deliveries"], "order_id", "left").join(w["feedback"], "order_id", "left")
+
+def delivered_orders(w: Warehouse) -> DataFrame:
+    """Orders inner-joined to deliveries and left-joined to feedback: one row per delivered order."""
+    return order_facts(w).where(F.col("has_delivery"))
 
 
 def by_key_desc(df: DataFrame, measure: str, keys: list[str]) -> DataFrame:
@@ -84,10 +94,7 @@ def delay_drivers(w: Warehouse) -> DataFrame:
 
 def route_performance(w: Warehouse) -> DataFrame:
     """Efficiency score, delay, distance and rating per route; deliveries without a route drop out."""
-    routes = w["routes"].select("route_id", "route_name", "route_type")
-    facts = (w["deliveries"].join(sized(routes), "route_id")
-             .join(w["orders"].select("order_id"), "order_id")
-             .join(w["feedback"].select("order_id", "customer_rating"), "order_id", "left"))
+    facts = delivered_orders(w).where(F.col("route_name").isNotNull())
     keys = ["route_name", "route_type"]
     out = facts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_deliveries"),
@@ -115,10 +122,7 @@ def customer_order_sums(w: Warehouse, with_delivery: bool = False) -> DataFrame:
     Computed with one partially aggregated group-by over the order facts, so the
     later join to customers is one row to one row.
     """
-    facts = w["orders"].join(w["feedback"].select("order_id", "customer_rating", "customer_satisfaction"),
-                             "order_id", "left")
-    if with_delivery:
-        facts = facts.join(w["deliveries"].select("order_id", "delivery_delay"), "order_id", "left")
+    facts = order_facts(w)
     aggs = [
         F.count(F.lit(1)).alias("n_orders"),
         F.sum(unscaled(F.col("order_value"), 2)).alias("s_value"), F.count("order_value").alias("c_value"),
@@ -186,8 +190,7 @@ def _restaurant_aggs() -> list[Column]:
 
 def restaurant_report(w: Warehouse, restaurant_id: int) -> DataFrame:
     """Scorecard of one restaurant; none when it has no orders."""
-    orders = w["orders"].where(F.col("restaurant_id") == F.lit(int(restaurant_id)))
-    facts = (orders.join(w["deliveries"], "order_id", "left").join(w["feedback"], "order_id", "left"))
+    facts = order_facts(w).where(F.col("restaurant_id") == F.lit(int(restaurant_id)))
     return facts.groupBy("restaurant_id").agg(*_restaurant_aggs())
 
 
@@ -199,10 +202,9 @@ def restaurant_scorecard(w: Warehouse) -> DataFrame:
 def late_deliveries(w: Warehouse, min_delay: float = 15, limit: int = 100) -> DataFrame:
     """The `limit` largest delays at or above `min_delay` minutes, ties by order_id (a top-k report)."""
     loc = w["locations"].select("location_id", "city")
-    facts = (w["orders"].join(w["deliveries"].where(F.col("delivery_delay") >= F.lit(min_delay)), "order_id")
+    facts = (delivered_orders(w).where(F.col("delivery_delay") >= F.lit(min_delay))
              .join(w["customers"].select("customer_id", "location_id"), "customer_id")
-             .join(sized(loc), "location_id", "left")
-             .join(w["feedback"].select("order_id", "customer_rating"), "order_id", "left"))
+             .join(sized(loc), "location_id", "left"))
     return facts.select(
         "order_id", "order_time", "delivery_delay", "traffic_condition", "weather_condition",
         "delivery_method", "city", "customer_rating",

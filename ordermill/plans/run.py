@@ -323,9 +323,7 @@ def approx_distinct_customers_by_restaurant(spark, folder):
 
 
 def approx_delay_quantiles(spark, folder):
-    w = warehouse(spark, folder)
-    rows = w["orders"].select("order_id", "delivery_method").join(
-        w["deliveries"].select("order_id", "delivery_delay"), "order_id")
+    rows = R.delivered_orders(warehouse(spark, folder))
     q = S.approx_quantiles(rows, "delivery_method", "delivery_delay", [0.5, 0.9, 0.99])
     return q.select("delivery_method", F.col("n").alias("n_delays"), F.col("q0").alias("p50"),
                     F.col("q1").alias("p90"), F.col("q2").alias("p99"))

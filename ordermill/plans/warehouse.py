@@ -36,8 +36,19 @@ REJECTS = "rejects"
 LABELS = "labels"
 CLEANING = "cleaning_report"
 CLEAN_ROWS = "clean_rows"
+ORDER_FACTS = "order_facts"
+# One row per order: the order left-joined to its delivery (with route name and type) and feedback.
+ORDER_FACTS_SCHEMA = (
+    "order_id string, customer_id string, restaurant_id int, order_time timestamp_ntz, order_value decimal(10,2), "
+    "delivery_method string, delivery_time timestamp_ntz, delivery_distance decimal(8,2), "
+    "delivery_delay decimal(8,2), traffic_condition string, weather_condition string, route_id bigint, "
+    "route_efficiency decimal(8,4), traffic_avoidance boolean, route_name string, route_type string, "
+    "customer_rating int, customer_satisfaction int, food_temperature string, food_freshness int, "
+    "packaging_quality int, food_condition string, has_delivery boolean, has_feedback boolean"
+)
 SIDE_SCHEMAS = {
     CLEAN_ROWS: CLEAN_SCHEMA,
+    ORDER_FACTS: ORDER_FACTS_SCHEMA,
     REJECTS: "feed_seq bigint, order_id string, column_name string, rule string",
     LABELS: "column_name string, fold string, label string",
     CLEANING: "load_id string, rows_in bigint, dropped_missing_keys bigint, rejected bigint, "
@@ -50,7 +61,7 @@ APPEND_KEYS = {
     "locations": ["location_id"], "cuisines": ["cuisine_id"], "routes": ["route_id"],
     "restaurants": ["restaurant_id"], "customers": ["customer_id"], "orders": ["order_id"],
     "order_items": ["order_id", "food_item"], "deliveries": ["order_id"], "feedback": ["order_id"],
-    REJECTS: ["feed_seq"], LABELS: ["column_name", "fold"], CLEAN_ROWS: ["order_id"],
+    REJECTS: ["feed_seq"], LABELS: ["column_name", "fold"], CLEAN_ROWS: ["order_id"], ORDER_FACTS: ["order_id"],
 }
 
 
@@ -76,6 +87,11 @@ class Warehouse:
     def lookups(self) -> Lookups:
         return Lookups(self["locations"], self["cuisines"], self["routes"])
 
+    @property
+    def has_facts(self) -> bool:
+        """The snapshot maintains order_facts in step with orders, deliveries, routes and feedback."""
+        return bool(self.manifest.get("note", {}).get("order_facts"))
+
 
 def empty_frame(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], ALL_SCHEMAS[table])
@@ -180,6 +196,36 @@ def build_tables(clean: DataFrame, lookups: Lookups, order_by_batch: bool = Fals
     }
 
 
+def facts_from_tables(t: dict[str, DataFrame]) -> DataFrame:
+    """order_facts by joining the tables: orders left-joined to deliveries, routes and feedback."""
+    from ordermill.operators.joins import sized
+
+    deliveries = t["deliveries"].join(sized(t["routes"].select("route_id", "route_name", "route_type")),
+                                      "route_id", "left").withColumn("has_delivery", F.lit(True))
+    feedback = t["feedback"].withColumn("has_feedback", F.lit(True))
+    out = t["orders"].join(deliveries, "order_id", "left").join(feedback, "order_id", "left")
+    return N.conform_to(out.fillna(False, ["has_delivery", "has_feedback"]), ORDER_FACTS_SCHEMA)
+
+
+def facts_from_clean(clean: DataFrame, routes: DataFrame) -> DataFrame:
+    """order_facts for the orders of one load, straight from their clean rows.
+
+    Each clean row yields exactly one order, one delivery and one feedback row,
+    so their join is a projection of the clean rows (with the not-null
+    defaults) plus a broadcast route lookup: no shuffle.
+    """
+    from ordermill.operators.joins import sized
+
+    r = routes.select(F.col("route_name").alias("route_taken"), "route_id", "route_name", "route_type")
+    rows = clean.drop("route_type").join(sized(r), "route_taken", "left").select(
+        "*", F.coalesce(F.col("order_value"), F.lit(0).cast("decimal(10,2)")).alias("_value"),
+        F.coalesce(F.col("delivery_method"), F.lit("unknown")).alias("_method"),
+        F.lit(True).alias("has_delivery"), F.lit(True).alias("has_feedback"))
+    rows = rows.drop("order_value", "delivery_method").withColumnRenamed("_value", "order_value") \
+        .withColumnRenamed("_method", "delivery_method")
+    return N.conform_to(rows, ORDER_FACTS_SCHEMA)
+
+
 def dims_as_lookups(dims: Lookups) -> Lookups:
     return Lookups(N.conform(dims.city_dim, "locations"), N.conform(dims.cuisine_dim, "cuisines"),
                    N.conform(dims.route_dim, "routes"))
@@ -233,6 +279,9 @@ def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, order_by_ba
     load_id = new_load_id()
     new[CLEANING] = cleaning_counts(staged).select(F.lit(load_id).alias("load_id"), "*")
     new[CLEAN_ROWS] = clean
+    facts_kept = base is None or base.has_facts
+    if facts_kept:
+        new[ORDER_FACTS] = facts_from_clean(clean, built["routes"])
     replaced = set()
     if derived is not None:
         for name, (frame, replace) in derived(clean, base).items():
@@ -246,7 +295,8 @@ def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, order_by_ba
         new[t] = spark.read.schema(df.schema).parquet(path)
         segments[t] = [path]
     audit_new_rows({t: new[t] for t in TABLE_NAMES}, {t: old[t] for t in TABLE_NAMES} if old else None)
-    snapshot_id = store.publish(load_id, segments, base, replaced=frozenset(replaced))
+    snapshot_id = store.publish(load_id, segments, base, replaced=frozenset(replaced),
+                                note={"order_facts": facts_kept})
     return LoadResult(snapshot_id, store.open(snapshot_id))
 
 
@@ -264,7 +314,8 @@ def fork(base: Warehouse, store: WarehouseStore) -> Warehouse:
     """Start `store` from `base`'s snapshot without copying data: the first manifest lists base's segments."""
     load_id = new_load_id()
     segments = {t: list(base.manifest["tables"].get(t, [])) for t in ALL_SCHEMAS}
-    store.publish(load_id, segments, None, replaced=frozenset(ALL_SCHEMAS), note={"forked_from": base.snapshot_id})
+    store.publish(load_id, segments, None, replaced=frozenset(ALL_SCHEMAS),
+                  note={"forked_from": base.snapshot_id, "order_facts": base.has_facts})
     return store.open(load_id)
 
 
@@ -278,10 +329,14 @@ def publish_changes(store: WarehouseStore, base: Warehouse, changed: dict[str, D
         path = store.write_segment(load_id, t, df)
         segments[t] = [path]
         frames[t] = store.spark.read.schema(ALL_SCHEMAS[t]).parquet(path)
+    facts_kept = base.has_facts
+    if facts_kept and set(changed) & {"orders", "deliveries", "feedback", "routes"}:
+        segments[ORDER_FACTS] = [store.write_segment(load_id, ORDER_FACTS, facts_from_tables(frames))]
     if audit:
         dupes = check_unique_keys(frames).limit(5).collect()
         orphan_rows = check_foreign_keys(frames).limit(5).collect()
         if dupes or orphan_rows:
             raise IntegrityError(f"change refused: duplicate keys {dupes}, orphan foreign keys {orphan_rows}")
-    snapshot = store.publish(load_id, segments, base, replaced=frozenset(segments))
+    snapshot = store.publish(load_id, segments, base, replaced=frozenset(segments),
+                             note={"order_facts": facts_kept})
     return store.open(snapshot)
