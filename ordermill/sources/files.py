@@ -46,12 +46,26 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def replace_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write `text` to a side file, then rename it over `path` so readers see old or new, never half."""
+    """Write `text` to a side file, then rename it over `path` so readers see old or new, never half.
+
+    Uses FileContext's overwriting rename, one atomic step on HDFS and local
+    disk; a file system without it falls back to delete then rename.
+    """
     tmp = path + ".tmp"
     write_text(spark, tmp, text)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src, dst = jvm.org.apache.hadoop.fs.Path(tmp), jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        rename = jvm.org.apache.hadoop.fs.Options.Rename
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf).rename(src, dst, options)
+        return
+    except Exception:
+        pass
     fs, p = _fs(spark, path)
-    _, t = _fs(spark, tmp)
     if fs.exists(p):
         fs.delete(p, False)
-    if not fs.rename(t, p):
+    if not fs.rename(src, p):
         raise OSError(f"could not publish {path}")
