@@ -36,6 +36,17 @@ def _trimmed(c: str) -> str:
     return f"CASE WHEN {t} IN ({_NULL_WORDS}) THEN NULL ELSE {t} END"
 
 
+def _out_of_range() -> dict[str, str]:
+    """Per number column: the parsed, clamped value does not fit the column's type (over p2's columns)."""
+    fits = {}
+    for c, r in NUMBER_RULES.items():
+        if r.is_integer:
+            fits[c] = f"(v_{c} BETWEEN -2147483648 AND 2147483647)"
+        else:
+            fits[c] = f"(abs(v_{c}) < {10 ** (r.precision - r.scale)})"
+    return {c: f"(ok_{c} AND (v_{c} IS NULL OR NOT {fits[c]}))" for c in NUMBER_RULES}
+
+
 def _parse_ctes() -> str:
     """f: trimmed text; p1: number syntax and rounding; p2: clamped values; staged: typed rows with flags."""
     f_cols = ",\n    ".join(f"{_trimmed(c)} AS {c}" for c in FEED_BUSINESS)
@@ -60,13 +71,7 @@ def _parse_ctes() -> str:
         if r.high is not None:
             clamp = f"CASE WHEN {clamp} > {r.high} THEN {r.high} ELSE {clamp} END"
         p2.append(f"CASE WHEN NOT ok_{c} THEN NULL WHEN rd_{c} IS NULL THEN {huge} ELSE {clamp} END AS v_{c}")
-    fits = {}
-    for c, r in NUMBER_RULES.items():
-        if r.is_integer:
-            fits[c] = f"(v_{c} BETWEEN -2147483648 AND 2147483647)"
-        else:
-            fits[c] = f"(abs(v_{c}) < {10 ** (r.precision - r.scale)})"
-    oor = {c: f"(ok_{c} AND (v_{c} IS NULL OR NOT {fits[c]}))" for c in NUMBER_RULES}
+    oor = _out_of_range()
     breaches = []
     for c in FEED_BUSINESS:
         if c in TEXT_COLUMNS:
@@ -635,3 +640,26 @@ found AS (
   UNION ALL SELECT 'feedback', 'order_id', order_id FROM feedback WHERE order_id NOT IN (SELECT order_id FROM p_orders)
 )
 SELECT child_table, fk_column, fk_value, CAST(count(*) AS BIGINT) AS n_rows FROM found GROUP BY 1, 2, 3"""
+
+
+def _column_rule_rows() -> str:
+    oor = _out_of_range()
+    defaults = {"delivery_method": "'unknown'", "food_item": "'unknown'", "route_type": "'unknown'"}
+    parts = []
+    for c in FEED_BUSINESS:
+        if c in TEXT_COLUMNS:
+            value = f"coalesce({c}, {defaults[c]})" if c in defaults else c
+            parts.append(f"SELECT '{c}' AS column_name, 'too_long' AS rule, "
+                         f"count(*) FILTER (WHERE has_keys AND length({value}) > {text_limit(c)}) AS n FROM chk")
+        elif c in NUMBER_RULES:
+            parts.append(f"SELECT '{c}', 'out_of_range', count(*) FILTER (WHERE has_keys AND {oor[c]}) FROM chk")
+    return "\n  UNION ALL ".join(parts)
+
+
+CHECK_COLUMN_RULES_SQL = f"""WITH {_parse_ctes()},
+chk AS (SELECT *, (order_id IS NOT NULL AND customer_id IS NOT NULL AND ok_restaurant_id
+                   AND t_order_time IS NOT NULL) AS has_keys FROM p2),
+rules AS (
+  {_column_rule_rows()}
+)
+SELECT column_name, rule, CAST(n AS BIGINT) AS n_rows FROM rules WHERE n > 0"""
