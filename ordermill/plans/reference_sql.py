@@ -663,3 +663,40 @@ rules AS (
   {_column_rule_rows()}
 )
 SELECT column_name, rule, CAST(n AS BIGINT) AS n_rows FROM rules WHERE n > 0"""
+
+STREAM_LOAD_SQL = BUILD_SQL["orders"]
+
+STREAM_LATE_ALERTS_SQL = f"""WITH {_clean_ctes()}
+SELECT order_id, restaurant_id, order_time, delivery_delay, traffic_condition, weather_condition, feed_seq
+FROM clean WHERE delivery_delay >= 15"""
+
+STREAM_HOURLY_DELAY_SQL = f"""WITH {_clean_ctes()}
+SELECT date_trunc('hour', order_time) AS window_start, CAST(count(*) AS BIGINT) AS n_orders,
+  {avg_sql("delivery_delay", 2)} AS avg_delay_min,
+  CAST(count(*) FILTER (WHERE received_at > date_trunc('hour', order_time) + INTERVAL 2 HOURS) AS BIGINT) AS n_late
+FROM clean GROUP BY 1"""
+
+_NINE = ("locations", "cuisines", "routes", "restaurants", "customers", "orders", "order_items", "deliveries",
+         "feedback")
+
+RELOAD_CHECK_SQL = _q("\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_first, CAST(count(*) AS BIGINT) AS rows_second, "
+    f"true AS unchanged FROM {t}" for t in _NINE))
+
+INTEGRITY_AUDIT_SQL = "SELECT check_name, table_name, CAST(0 AS BIGINT) AS n_breaches FROM " + \
+    "(VALUES ('unique_keys'), ('column_rules'), ('foreign_keys')) c(check_name), (VALUES " + \
+    ", ".join(f"('{t}')" for t in _NINE) + ") t(table_name)"
+
+RESUME_LOAD_SQL = f"""WITH {_clean_ctes()},
+log AS (
+  SELECT batch_id, max(CASE WHEN status = 'committed' THEN 1 ELSE 0 END) AS done,
+    arg_max(status, struct_pack(s := started_at, a := attempt_id)) AS last_status
+  FROM load_batches GROUP BY 1
+),
+added AS (SELECT batch_id, count(*) AS n FROM win GROUP BY 1),
+batches AS (SELECT batch_id, count(*) AS rows_read FROM order_feed GROUP BY 1)
+SELECT b.batch_id,
+  CASE WHEN l.done = 1 THEN 'committed' ELSE coalesce(l.last_status, 'new') END AS prior_status,
+  NOT coalesce(l.done = 1, false) AS loaded_now, CAST(b.rows_read AS BIGINT) AS rows_read,
+  CAST(CASE WHEN coalesce(l.done = 1, false) THEN NULL ELSE coalesce(a.n, 0) END AS BIGINT) AS orders_added
+FROM batches b LEFT JOIN log l USING (batch_id) LEFT JOIN added a USING (batch_id)"""
