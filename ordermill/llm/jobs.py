@@ -5,8 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermill.llm.decontaminate import find_passages
+from ordermill.llm.quality_rules import judge_by_host, measure
 from ordermill.llm.repeated_passages import remove_repeated_passages
+from ordermill.llm.token_prefixes import count_prefix_tokens
+from ordermill.sources.store import materialize
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +21,27 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the byte strings of 400 or more that occur more than once."""
     return remove_repeated_passages(table(spark, folder, "documents"), length=400)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact token counts of all documents, and how much of each fits a context of 2048 tokens."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = count_prefix_tokens(table(spark, folder, "documents"), file, budget=2048)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"), "fit_bytes")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts and verdict of every document, with each source's record taken into account."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    measured = materialize(measure(docs).drop("text"), "quality-measures")
+    return judge_by_host(measured, "source").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in 10-word passages of benchmark items, and of which items."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = find_passages(docs, table(spark, folder, "benchmark"), window=10)
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, h: total + h["last"] - h["first"] + 1)
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
