@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm import class_model, passage_classifier
 from ordermill.llm.decontaminate import find_passages
 from ordermill.llm.quality_rules import judge_by_host, measure
 from ordermill.llm.repeated_passages import remove_repeated_passages
@@ -45,3 +46,22 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, h: total + h["last"] - h["first"] + 1)
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def _fold(parts: int, part: int) -> Column:
+    """True for the documents whose id falls into one of several equal parts."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def passage_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of three quarters of the ids."""
+    docs = table(spark, folder, "documents")
+    model = passage_classifier.train(docs, table(spark, folder, "labels").where(~_fold(4, 2)), "quality")
+    return passage_classifier.score(model, docs).select(
+        "doc_id", _fold(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a class-based bigram model of six sevenths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", _fold(7, 2).alias("held_out"))
+    return class_model.score(class_model.train(docs.where("NOT held_out")), docs)

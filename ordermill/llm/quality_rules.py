@@ -23,13 +23,14 @@ from ordermill.llm import textblocks as tb
 
 WINDOW = 8
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_small"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_small", "n_doubled"]
 
 # Signs of low quality, as conditions on the measures.
 SIGNS = {
     "symbols": "10 * n_symbols > n_words",
-    "duplicate_lines": "10 * n_dup_lines > 3 * n_lines",
+    "duplicate_lines": "n_dup_lines > 2 AND 10 * n_dup_lines > 3 * n_lines",
     "capitals": "n_capitals > n_small",
+    "doubled_words": "10 * n_doubled > 3 * n_words",
     "long_words": "word_chars > 20 * n_words",
 }
 
@@ -57,7 +58,9 @@ def _measure_block(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     n_words = np.diff(first)
     text_of = np.repeat(np.arange(texts), n_words)
 
-    windows = tb.run_hashes(tb.span_hashes(sums, starts, ends), WINDOW)
+    word = tb.span_hashes(sums, starts, ends)
+    doubled = np.r_[False, (word[1:] == word[:-1]) & (text_of[1:] == text_of[:-1])][: len(word)]
+    windows = tb.run_hashes(word, WINDOW)
     whole = np.flatnonzero(first[text_of[: len(windows)] + 1] >= np.arange(len(windows)) + WINDOW)
     repeated = whole[_repeats(windows[whole], text_of[whole])[0]]
     cover = np.zeros(len(starts) + 1, np.int64)
@@ -82,6 +85,7 @@ def _measure_block(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         np.bincount(line_text, minlength=texts),
         total((data >= 65) & (data <= 90)),
         total((data >= 97) & (data <= 122)),
+        total(doubled, first),
     ], axis=1).astype(np.int64)
 
 
@@ -99,7 +103,7 @@ def measure(docs: DataFrame) -> DataFrame:
     n_words, word_chars (characters in words), n_symbols, n_dup_lines (lines
     equal to an earlier one), n_repeat_words (words inside 8-word windows that
     the text holds more than once), n_lines (lines with a word), n_capitals,
-    n_small.  A null text has zeros.
+    n_small, n_doubled (words equal to the one before).  A null text has zeros.
     """
     docs = docs.drop(*MEASURES)
     schema = T.StructType([*docs.schema.fields, *(T.StructField(m, T.LongType()) for m in MEASURES)])
