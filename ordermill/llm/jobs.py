@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import class_model, passage_classifier
 from ordermill.llm.decontaminate import find_passages
+from ordermill.llm.personal_data import span_digest
 from ordermill.llm.quality_rules import judge_by_host, measure
 from ordermill.llm.repeated_passages import remove_repeated_passages
+from ordermill.llm.similar_texts import join_similar_texts
+from ordermill.llm.source_mix import mix_sources
 from ordermill.llm.token_prefixes import count_prefix_tokens
 from ordermill.sources.store import materialize
 
@@ -65,3 +68,18 @@ def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a class-based bigram model of six sevenths of them."""
     docs = table(spark, folder, "documents").select("doc_id", "text", _fold(7, 2).alias("held_out"))
     return class_model.score(class_model.train(docs.where("NOT held_out")), docs)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and places by kind."""
+    return span_digest(table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a training mix takes each document, with sources weighted 3, 1, 2 in turn."""
+    return mix_sources(table(spark, folder, "documents"), weights=[3, 1, 2], share=1.5, most=2)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of five-word sequences have a similarity of 0.8 or more."""
+    return join_similar_texts(table(spark, folder, "documents"), n=5, similarity=0.8)
