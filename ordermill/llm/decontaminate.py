@@ -134,7 +134,27 @@ def _union(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _scan(passages) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _without_hits(batch: pa.RecordBatch) -> pa.RecordBatch:
+    at = batch.schema.get_field_index("text")
+    hits = batch.column(batch.schema.get_field_index("hits"))
+    found = np.flatnonzero(hits.value_lengths().to_numpy(zero_copy_only=False))
+    if not len(found):
+        return batch
+    parts, done_rows = [], 0
+    for i in found.tolist():
+        data = np.frombuffer(batch.column(at)[i].as_py().encode(), np.uint8)
+        starts, ends, _ = tb.words(tb.LOWER[data], np.array([0, len(data)]), tb.NOT_ALNUM)
+        kept, done = [], 0
+        for hit in hits[i].as_py():
+            kept.append(data[done : starts[hit["first"]]].tobytes())
+            done = ends[hit["last"]]
+        text = b"".join([*kept, data[done:].tobytes()]).decode()
+        parts += [batch.column(at).slice(done_rows, i - done_rows), pa.array([text], batch.column(at).type)]
+        done_rows = i + 1
+    return batch.set_column(at, "text", pa.concat_arrays([*parts, batch.column(at).slice(done_rows)]))
+
+
+def _scan(passages, cut: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = passages.value
         for batch in batches:
@@ -150,11 +170,12 @@ def _scan(passages) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBa
                     items.append(sorted({*earlier[1][row + i].as_py(), *(n for n in names if n is not None)}))
             new = {"n_words": pa.array(n_words, pa.int64()), "items": pa.array(items, pa.list_(pa.string())),
                    "hits": pa.array(hits, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))}
-            yield pa.RecordBatch.from_arrays([new.get(n, batch.column(i)) for i, n in enumerate(batch.schema.names)], names=batch.schema.names)
+            out = pa.RecordBatch.from_arrays([new.get(n, batch.column(i)) for i, n in enumerate(batch.schema.names)], names=batch.schema.names)
+            yield _without_hits(out) if cut else out
     return rows
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, cut: bool = False) -> DataFrame:
     """Add n_words, hits and items to every document.
 
     A window is `window` consecutive words of an item, or a whole item of fewer
@@ -162,6 +183,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     positions with both ends included; items: ids of the items whose windows
     occur, as sorted strings.  Null texts have no words.  An item without an id
     marks its words but isn't listed.  Columns of these names are replaced.
+    With `cut`, the hits are taken out of the texts.
     """
     spark = docs.sparkSession
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -174,35 +196,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         passages = spark.sparkContext.broadcast(Passages([tuple(r) for r in rows], window))
-        out = out.mapInArrow(_scan(passages), schema)
+        out = out.mapInArrow(_scan(passages, cut and part + 1 == parts), schema)
         if part + 1 < parts:
             out = materialize(out, "benchmark-hits")
     return out
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = batch.schema.get_field_index("text")
-        hits = batch.column(batch.schema.get_field_index("hits"))
-        texts = batch.column(at).to_pylist()
-        for i in np.flatnonzero(hits.value_lengths().to_numpy(zero_copy_only=False)):
-            data = np.frombuffer(texts[i].encode(), np.uint8)
-            starts, ends, _ = tb.words(tb.LOWER[data], np.array([0, len(data)]), tb.NOT_ALNUM)
-            kept, done = [], 0
-            for hit in hits[int(i)].as_py():
-                kept.append(data[done : starts[hit["first"]]].tobytes())
-                done = ends[hit["last"]]
-            texts[i] = b"".join([*kept, data[done:].tobytes()]).decode()
-        yield batch.set_column(at, "text", pa.array(texts, pa.string()))
-
-
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.8) -> DataFrame:
     """Cut the benchmark's passages out of the texts; documents that hold little else are dropped.
 
     A document goes when more than `max_coverage` of its words lie in passages.
     All columns of `docs` are returned; only texts with a passage change.
     """
-    found = find_passages(docs, benchmark, window)
+    found = find_passages(docs, benchmark, window, cut=True)
     n_hit = F.aggregate("hits", F.lit(0), lambda total, h: total + h["last"] - h["first"] + 1)
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in found.schema.fields])
-    return found.where(n_hit <= max_coverage * F.col("n_words")).mapInArrow(_cut, schema).select(*docs.columns)
+    return found.where(n_hit <= max_coverage * F.col("n_words")).select(*docs.columns)

@@ -2,8 +2,8 @@
 
 A batch of texts is one run of UTF-8 bytes plus the positions where each text
 starts.  Working on that run with array operations avoids a Python object per
-word.  Batches are cut into blocks of about a megabyte, so memory stays
-bounded; a single text is never cut.
+word.  Batches are cut into small blocks, as such code holds many values for
+each byte; a single text is never cut.
 
 Strings are compared by 64-bit polynomial hashes.  With n different strings
 the chance that any two share a hash is about n**2 / 2**65.
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 # Separators of whitespace-delimited words: space and the control characters 9 to 13.
 BLANKS = np.zeros(256, bool)
