@@ -71,15 +71,17 @@ def number_final(base: dict[str, Column], present: Column, rule: NumberRule) ->
     """Second stage: clamp, type-fit check and the audit flags, from `number_base` columns."""
     syntax_ok, rounded, negative = base["ok"], base["rounded"], base["negative"]
     dec = f"decimal(38,{rule.scale})"
+    # With many digits only the rounded number fits its type; it lies as far out of bounds.
+    precise = F.coalesce(base["precise"], rounded) if "precise" in base else rounded
     # More digits than decimal(38, s) holds: the sign decides which bound applies.
     huge = syntax_ok & rounded.isNull()
     value = _bounded(rounded, rule).cast(dec)
     clamped = F.lit(False)
     if rule.low is not None:
-        clamped = clamped | (base["precise"] < F.lit(rule.low)) | (huge & negative)
+        clamped = clamped | (precise < F.lit(rule.low)) | (huge & negative)
         value = F.when(huge & negative, F.lit(rule.low).cast(dec)).otherwise(value)
     if rule.high is not None:
-        clamped = clamped | (base["precise"] > F.lit(rule.high)) | (huge & ~negative)
+        clamped = clamped | (precise > F.lit(rule.high)) | (huge & ~negative)
         value = F.when(huge & ~negative, F.lit(rule.high).cast(dec)).otherwise(value)
     if rule.is_integer:
         fits = (value >= F.lit(_INT_MIN)) & (value <= F.lit(_INT_MAX))
@@ -104,9 +106,5 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
-def time_invalid(text: Column) -> Column:
-    return text.isNotNull() & parse_time(text).isNull()
-
-
 def parse_flag(text: Column) -> Column:
     return F.coalesce(F.lower(text).isin(TRUE_WORDS), F.lit(False))

@@ -66,11 +66,6 @@ def avg2(col: Column, scale: int) -> Column:
     return exact_avg(col, scale, 2)
 
 
-def round_half_away(col: Column, places: int = 2) -> Column:
-    """Round a double half away from zero via its decimal form; used only for unrounded statistics."""
-    return F.round(col.cast("decimal(38,18)"), places).cast("double")
-
-
 def avg_from_sums(unscaled_total: Column, n: Column, scale: int, places: int = 2) -> Column:
     """exact_avg when the sum (in units of 10**-scale) and the count were aggregated earlier."""
     total = unscaled_total.cast(_INT)

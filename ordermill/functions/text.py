@@ -69,11 +69,11 @@ def fold_label(col: Column) -> Column:
 
     Two spellings are the same label iff their fold keys are equal, e.g.
     'Ölmstad', 'O\\u0308lmstad', 'olmstad' and 'OLMSTAD'.  Case is folded by
-    per-character lower-casing, which Spark, Python and SQL engines agree on.
+    lower-casing, with a sharp s as 'ss' and one form of the Greek sigma.
     """
     src, dst = _accent_table()
     no_marks = F.regexp_replace(F.translate(col, src, dst), r"\p{M}+", "")
-    return F.lower(no_marks)
+    return F.replace(F.translate(F.lower(no_marks), "ς", "σ"), F.lit("ß"), F.lit("ss"))
 
 
 def fold_python(text: str | None) -> str | None:
@@ -82,5 +82,5 @@ def fold_python(text: str | None) -> str | None:
         return None
     nfd = unicodedata.normalize("NFD", text)
     stripped = "".join(c for c in nfd if not unicodedata.category(c).startswith("M"))
-    return stripped.lower()
+    return stripped.lower().replace("ς", "σ").replace("ß", "ss")
 

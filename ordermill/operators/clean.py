@@ -212,16 +212,19 @@ def spelling_map(rows: DataFrame, known: DataFrame) -> DataFrame:
 def apply_spellings(rows: DataFrame, spellings: DataFrame) -> DataFrame:
     """Replace each label by its group's spelling (one lookup join per label column).
 
-    `spellings` must be materialized: its size is measured once, and the
-    per-column maps are broadcast only under the limit.
+    `spellings` must be materialized: it is measured once, and each column's
+    map is broadcast if its rows, and its text at 100 bytes a row, are under the limit.
     """
-    small = spellings.count() <= broadcast_limit(spellings.sparkSession)
+    limit = broadcast_limit(spellings.sparkSession)
+    small = {r["column_name"] for r in spellings.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("fold") + F.octet_length("label")).alias("size")).collect()
+        if r["n"] <= limit and r["size"] <= 100 * limit}
     out = rows
     for c in LABEL_COLUMNS:
         m = spellings.where(F.col("column_name") == c).select(
             F.col("fold").alias(f"_f_{c}"), F.col("label").alias(f"_s_{c}"))
         out = out.withColumn(f"_f_{c}", fold_label(F.col(c))).join(
-            F.broadcast(m) if small else m, f"_f_{c}", "left")
+            F.broadcast(m) if c in small else m, f"_f_{c}", "left")
         out = out.withColumn(c, F.coalesce(F.col(f"_s_{c}"), F.col(c))).drop(f"_f_{c}", f"_s_{c}")
     return out.select(*rows.columns)
 

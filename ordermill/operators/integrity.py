@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import fold_label
-from ordermill.schema import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, UNIQUE_NAMES
+from ordermill.schema import FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_NAMES
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -37,15 +37,21 @@ def unique_key_specs(tables: dict[str, DataFrame]) -> list[tuple[str, list[Colum
     return specs
 
 
+def _numbered(cols: list[Column]) -> list[Column]:
+    return [c.alias(f"_key{i}") for i, c in enumerate(cols)]
+
+
+def _repeated(table: str, keys: DataFrame) -> DataFrame:
+    """Keys of several rows; they are compared by column and only then written as text."""
+    held = keys.groupBy(*keys.columns).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
+    return held.select(F.lit(table).alias("table_name"), key_text([F.col(c) for c in keys.columns]).alias("key_value"), "n_rows")
+
+
 def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """table_name, key_value, n_rows for every key value held by more than one row."""
     parts = []
     for t, cols in unique_key_specs(tables):
-        parts.append(
-            tables[t].groupBy(key_text(cols).alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows"))
-            .where(F.col("n_rows") > 1)
-            .select(F.lit(t).alias("table_name"), "key_value", "n_rows")
-        )
+        parts.append(_repeated(t, tables[t].select(*_numbered(cols))))
     return _union(parts)
 
 
@@ -70,17 +76,6 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def not_null_breaches(tables: dict[str, DataFrame]) -> DataFrame:
-    """table_name, n_breaches: rows with a null in any not-null column."""
-    parts = []
-    for t, cols in NOT_NULL.items():
-        if t in tables:
-            cond = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-            parts.append(tables[t].agg(F.count_if(cond).alias("n_breaches"))
-                         .select(F.lit(t).alias("table_name"), "n_breaches"))
-    return _union(parts)
-
-
 def new_key_conflicts(new: dict[str, DataFrame], old: dict[str, DataFrame] | None) -> DataFrame:
     """Unique-key breaches caused by appending `new` rows to `old` tables.
 
@@ -90,12 +85,11 @@ def new_key_conflicts(new: dict[str, DataFrame], old: dict[str, DataFrame] | Non
     """
     parts = []
     for t, cols in unique_key_specs(new):
-        keys = new[t].select(key_text(cols).alias("key_value"))
+        keys = new[t].select(*_numbered(cols))
         if old is not None and t in old:
-            old_keys = old[t].select(key_text(cols).alias("key_value"))
-            keys = keys.unionByName(old_keys.join(keys.distinct(), "key_value", "left_semi"))
-        parts.append(keys.groupBy("key_value").agg(F.count(F.lit(1)).alias("n_rows"))
-                     .where(F.col("n_rows") > 1).select(F.lit(t).alias("table_name"), "key_value", "n_rows"))
+            old_keys = old[t].select(*_numbered(cols))
+            keys = keys.unionByName(old_keys.join(keys.distinct(), keys.columns, "left_semi"))
+        parts.append(_repeated(t, keys))
     return _union(parts)
 
 

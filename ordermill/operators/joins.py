@@ -29,8 +29,3 @@ def sized(small: DataFrame) -> DataFrame:
     spark = small.sparkSession
     n = small.count()
     return F.broadcast(small) if n <= broadcast_limit(spark) else small
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
-    """Join `big` to a lookup frame, broadcasting the lookup when its size allows."""
-    return big.join(sized(small), on, how)

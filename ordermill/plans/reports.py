@@ -202,13 +202,15 @@ def restaurant_scorecard(w: Warehouse) -> DataFrame:
 def late_deliveries(w: Warehouse, min_delay: float = 15, limit: int = 100) -> DataFrame:
     """The `limit` largest delays at or above `min_delay` minutes, ties by order_id (a top-k report)."""
     loc = w["locations"].select("location_id", "city")
-    facts = (delivered_orders(w).where(F.col("delivery_delay") >= F.lit(min_delay))
+    order = [F.col("delivery_delay").desc(), F.col("order_id").asc()]
+    # Every order has its customer, so the latest can be picked before the join.
+    facts = (delivered_orders(w).where(F.col("delivery_delay") >= F.lit(min_delay)).orderBy(*order).limit(int(limit))
              .join(w["customers"].select("customer_id", "location_id"), "customer_id")
              .join(sized(loc), "location_id", "left"))
     return facts.select(
         "order_id", "order_time", "delivery_delay", "traffic_condition", "weather_condition",
         "delivery_method", "city", "customer_rating",
-    ).orderBy(F.col("delivery_delay").desc(), F.col("order_id").asc()).limit(int(limit))
+    ).orderBy(*order)
 
 
 def _profile(customers: DataFrame, w: Warehouse) -> DataFrame:
@@ -298,7 +300,7 @@ def delay_heatmap(w: Warehouse) -> DataFrame:
 
 def report_head(report: DataFrame, n: int, name: str) -> DataFrame:
     """The first n rows of an already ordered report, tagged with the report's name and row position."""
-    head = report.limit(int(n))
-    cols = head.columns
-    return head.select(F.lit(name).alias("report_name"),
+    cols = report.columns
+    head = report.limit(int(n)).withColumn("_at", F.monotonically_increasing_id())  # one partition, still in order
+    return head.select(F.lit(name).alias("report_name"), (F.col("_at") + 1).cast("int").alias("position"),
                        F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row_json"))

@@ -84,7 +84,6 @@ def text_limit(column: str) -> int:
 
 
 # Not-null columns that get a default instead of failing the row.
-TEXT_DEFAULTS = {"delivery_method": "unknown", "food_item": "unknown", "route_type": "unknown"}
 
 CLEAN_SCHEMA = (
     "feed_seq bigint, batch_id bigint, received_at timestamp_ntz, order_id string, "

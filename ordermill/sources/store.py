@@ -2,7 +2,8 @@
 
 All working data goes under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), read from the session.  Only when no folder is
-configured, as in a local test session, does the library pick one itself.
+configured in a local session, as in tests, does the library pick one itself;
+on a cluster, a folder on one machine would hide files from the others.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="ordermill-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
