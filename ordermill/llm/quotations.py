@@ -66,14 +66,18 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     # Every step doubles how far up its thread a message looks.
     up = linked.where("turn IS NOT NULL").groupBy("conv_id", "turn").agg(F.max("reply_to").alias("root"))
-    up = up.select("conv_id", "turn", F.coalesce("root", "turn").alias("root"), F.col("root").isNotNull().cast("int").alias("depth"))
-    while True:
-        up = materialize(up, "threads")
-        above = up.where("depth > 0").select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        if up.join(above, ["conv_id", "root"], "left_semi").isEmpty():
-            break
-        up = up.join(above, ["conv_id", "root"], "left").select(
-            "conv_id", "turn", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+    answers = F.col("root").isNotNull()
+    climbing = materialize(up.select("conv_id", "turn", F.coalesce("root", "turn").alias("root"), answers.cast("int").alias("depth"),
+                                  (~answers).alias("done")), "threads")
+    up = climbing.where("done")
+    climbing = climbing.where("NOT done")
+    while not climbing.isEmpty():  # messages that have found their first one leave
+        above = up.unionByName(climbing).select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"),
+                                             F.col("depth").alias("more"), F.col("done").alias("last"))
+        moved = materialize(climbing.drop("done").join(above, ["conv_id", "root"]).select(
+            "conv_id", "turn", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("last").alias("done")), "threads")
+        up, climbing = up.unionByName(moved.where("done")), moved.where("NOT done")
+    up = up.drop("done")
     own_text = F.btrim(F.regexp_replace("text", r"(?m)^>.*(?:\n|\z)", ""), F.lit(" \t\r\n"))
     return linked.join(up, ["conv_id", "turn"], "left").select(
         "conv_id", F.coalesce("root", "turn").alias("root_turn"), F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "reply_to",
