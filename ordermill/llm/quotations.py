@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.sources.store import materialize
 
 MARKS = r"^(?:>[ \t]?)+"
+BLOCK = 256
 
 
 def _same(text: Column) -> Column:
@@ -34,6 +35,38 @@ def _passages(messages: DataFrame) -> DataFrame:
                  F.max_by("text", F.struct(F.length("text"), F.col("text"))).alias("longest")))
 
 
+def _threads(messages: DataFrame) -> DataFrame:
+    """First message (root) and depth of every message, from conv_id, turn and reply_to.
+
+    Most messages answer the one right before them.  Such runs are followed at
+    once, within blocks of BLOCK turns so that long conversations spread over
+    tasks.  Only the heads of runs then look up their threads, and each round
+    doubles how far they see.
+    """
+    block = Window.partitionBy("conv_id", F.floor(F.col("turn") / BLOCK)).orderBy("turn")
+    row = F.row_number().over(block)
+    heads_run = ~F.coalesce(F.col("reply_to") == F.lag("turn").over(block), F.lit(False))
+    runs = messages.withColumns({"row": row, "heads_run": heads_run})
+    head = F.max(F.when(F.col("heads_run"), F.struct("row", "turn"))).over(block)
+    runs = materialize(runs.withColumn("head", head).select(
+        "conv_id", "turn", "reply_to", F.col("head.turn").alias("head"), (F.col("row") - F.col("head.row")).alias("steps")), "runs")
+
+    heads = runs.where("turn = head")
+    first = heads.where("reply_to IS NULL").select("conv_id", "turn", F.col("turn").alias("root"), F.lit(0).alias("depth"), F.lit(True).alias("done"))
+    answered = runs.select("conv_id", F.col("turn").alias("reply_to"), F.col("head").alias("root"), (F.col("steps") + 1).alias("depth"))
+    climbing = materialize(heads.where("reply_to IS NOT NULL").select("conv_id", "turn", "reply_to").join(answered, ["conv_id", "reply_to"])
+                           .select("conv_id", "turn", "root", "depth", F.lit(False).alias("done")), "threads")
+    found = first
+    while not climbing.isEmpty():  # heads that have found their first message leave
+        above = found.unionByName(climbing).select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"),
+                                                F.col("depth").alias("more"), F.col("done").alias("last"))
+        moved = materialize(climbing.drop("done").join(above, ["conv_id", "root"]).select(
+            "conv_id", "turn", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("last").alias("done")), "threads")
+        found, climbing = found.unionByName(moved.where("done")), moved.where("NOT done")
+    found = found.select("conv_id", F.col("turn").alias("head"), "root", "depth")
+    return runs.join(found, ["conv_id", "head"]).select("conv_id", "turn", "root", (F.col("steps") + F.col("depth")).alias("depth"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Order the messages of every conversation by who answers whom, without quotes.
 
@@ -64,20 +97,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         "conv_id", "turn", "role", "text", F.col("best.origin").alias("reply_to"),
         F.coalesce("n_quotes", F.lit(0)).alias("n_quotes"), F.coalesce("n_linked", F.lit(0)).alias("n_linked")), "linked-messages")
 
-    # Every step doubles how far up its thread a message looks.
-    up = linked.where("turn IS NOT NULL").groupBy("conv_id", "turn").agg(F.max("reply_to").alias("root"))
-    answers = F.col("root").isNotNull()
-    climbing = materialize(up.select("conv_id", "turn", F.coalesce("root", "turn").alias("root"), answers.cast("int").alias("depth"),
-                                  (~answers).alias("done")), "threads")
-    up = climbing.where("done")
-    climbing = climbing.where("NOT done")
-    while not climbing.isEmpty():  # messages that have found their first one leave
-        above = up.unionByName(climbing).select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"),
-                                             F.col("depth").alias("more"), F.col("done").alias("last"))
-        moved = materialize(climbing.drop("done").join(above, ["conv_id", "root"]).select(
-            "conv_id", "turn", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("last").alias("done")), "threads")
-        up, climbing = up.unionByName(moved.where("done")), moved.where("NOT done")
-    up = up.drop("done")
+    up = _threads(linked.where("turn IS NOT NULL").groupBy("conv_id", "turn").agg(F.max("reply_to").alias("reply_to")))
     own_text = F.btrim(F.regexp_replace("text", r"(?m)^>.*(?:\n|\z)", ""), F.lit(" \t\r\n"))
     return linked.join(up, ["conv_id", "turn"], "left").select(
         "conv_id", F.coalesce("root", "turn").alias("root_turn"), F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "reply_to",

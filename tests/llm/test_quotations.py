@@ -26,9 +26,9 @@ def test_threads(spark):
 
 
 def test_long_thread_and_repeated_rows(spark):
-    chain = [(7, i, "user", (f"> line {i - 1}\n" if i else "") + f"line {i}") for i in range(40)]
+    chain = [(7, i, "user", (f"> line {i - 1}\n" if i else "") + f"line {i}") for i in range(600)]  # spans several blocks of turns
     out = link_quotations(spark.createDataFrame(chain + chain[:5], SCHEMA)).collect()
-    assert len(out) == 45 and all((r.root_turn, r.depth) == (0, r.turn) for r in out)
+    assert len(out) == 605 and all((r.root_turn, r.depth) == (0, r.turn) for r in out)
 
 
 def test_empty_table(spark):
