@@ -2,7 +2,7 @@
 
 Lookups (locations, cuisines, routes) keep every existing member and id; new
 names get the next ids after the current maximum, in code-point order of the
-name, optionally grouped by the batch that first brought them.  Lookups are
+name.  Lookups are
 small and are joined by broadcast after their size is measured; the
 order-grain tables are plain projections of the clean rows.
 """
@@ -49,50 +49,45 @@ def conform_to(df: DataFrame, ddl: str) -> DataFrame:
 
 
 def new_lookup_members(clean: DataFrame, existing: DataFrame, spec: LookupSpec) -> DataFrame:
-    """Names in the clean rows that fold to no existing member: (name, first_seq, first_batch)."""
-    names = clean.where(F.col(spec.feed_col).isNotNull()).groupBy(F.col(spec.feed_col).alias("name")).agg(
-        F.min(F.struct("feed_seq", "batch_id")).alias("_f"))
+    """Names in the clean rows that fold to no existing member."""
+    names = clean.where(F.col(spec.feed_col).isNotNull()).select(F.col(spec.feed_col).alias("name")).distinct()
     known = existing.select(fold_label(F.col(spec.name_col)).alias("_fold"))
     fresh = names.withColumn("_fold", fold_label(F.col("name"))).join(sized(known), "_fold", "left_anti")
-    return fresh.select("name", F.col("_f.feed_seq").alias("first_seq"), F.col("_f.batch_id").alias("first_batch"))
+    return fresh.select("name")
 
 
-def assign_ids(existing: DataFrame, fresh: DataFrame, spec: LookupSpec, order_by_batch: bool) -> DataFrame:
+def assign_ids(existing: DataFrame, fresh: DataFrame, spec: LookupSpec) -> DataFrame:
     """New members numbered from max(existing id) + 1.
 
-    Ordered by name in code-point order, or by (first batch, name) when loading
-    batch by batch.  The window spans only the new names of one lookup, a set
+    Ordered by name in code-point order.  The window spans only the new names of one lookup, a set
     bounded by the distinct spellings, not by the rows.
     """
     start = existing.agg(F.max(spec.id_col)).first()[0] or 0
-    order = [F.col("first_batch"), F.col("name")] if order_by_batch else [F.col("name")]
-    numbered = fresh.withColumn("_rn", F.row_number().over(Window.orderBy(*order)))
+    numbered = fresh.withColumn("_rn", F.row_number().over(Window.orderBy("name")))
     return numbered.select(
-        (F.lit(start) + F.col("_rn")).cast("bigint").alias(spec.id_col), F.col("name").alias(spec.name_col),
-        "first_seq", "first_batch",
-    )
+        (F.lit(start) + F.col("_rn")).cast("bigint").alias(spec.id_col), F.col("name").alias(spec.name_col))
 
 
-def build_lookup(clean: DataFrame, existing: DataFrame, spec: LookupSpec, order_by_batch: bool = False) -> DataFrame:
+def build_lookup(clean: DataFrame, existing: DataFrame, spec: LookupSpec) -> DataFrame:
     """Existing members unchanged plus new names with the next ids (locations, cuisines)."""
-    fresh = assign_ids(existing, new_lookup_members(clean, existing, spec), spec, order_by_batch)
+    fresh = assign_ids(existing, new_lookup_members(clean, existing, spec), spec)
     return existing.select(spec.id_col, spec.name_col).unionByName(fresh.select(spec.id_col, spec.name_col))
 
 
-def build_locations(clean: DataFrame, city_dim: DataFrame, order_by_batch: bool = False) -> DataFrame:
-    return conform(build_lookup(clean, city_dim, LOCATIONS, order_by_batch), "locations")
+def build_locations(clean: DataFrame, city_dim: DataFrame) -> DataFrame:
+    return conform(build_lookup(clean, city_dim, LOCATIONS), "locations")
 
 
-def build_cuisines(clean: DataFrame, cuisine_dim: DataFrame, order_by_batch: bool = False) -> DataFrame:
-    return conform(build_lookup(clean, cuisine_dim, CUISINES, order_by_batch), "cuisines")
+def build_cuisines(clean: DataFrame, cuisine_dim: DataFrame) -> DataFrame:
+    return conform(build_lookup(clean, cuisine_dim, CUISINES), "cuisines")
 
 
-def build_routes(clean: DataFrame, route_dim: DataFrame, order_by_batch: bool = False) -> DataFrame:
+def build_routes(clean: DataFrame, route_dim: DataFrame) -> DataFrame:
     """Existing routes unchanged; a new route takes type and flags from its first clean row.
 
     A null route_type becomes 'unknown'; later, conflicting rows change nothing.
     """
-    fresh = assign_ids(route_dim, new_lookup_members(clean, route_dim, ROUTES), ROUTES, order_by_batch)
+    fresh = assign_ids(route_dim, new_lookup_members(clean, route_dim, ROUTES), ROUTES)
     firsts = clean.where(F.col("route_taken").isNotNull()).groupBy(F.col("route_taken").alias("route_name")).agg(
         F.min(F.struct("feed_seq", "route_type", "small_route", "bike_friendly_route")).alias("_f"))
     new_rows = fresh.join(firsts, "route_name").select(

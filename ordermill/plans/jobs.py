@@ -56,6 +56,14 @@ def input_fingerprint(spark: SparkSession, folder: str, names: tuple[str, ...])
     return h.hexdigest()[:24]
 
 
+def home(spark: SparkSession, folder: str, job: str) -> str:
+    """Lasting place of a job's state for one folder of landed tables: a later run goes on from there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    key = hashlib.sha256(path.toString().encode()).hexdigest()[:24]
+    return os.path.join(checkpoint_root(spark), "ordermill", "jobs", key, job)
+
+
 @functools.lru_cache(maxsize=1)
 def code_fingerprint() -> str:
     """Hash of this library's source, so a snapshot built by other code is never reused."""

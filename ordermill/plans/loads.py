@@ -1,30 +1,26 @@
 """Operating the warehouse load: repeat checks, batch-by-batch loads, resumes,
 report refresh and catalog registration.
 
-Batches of the feed are ordered by batch_id, and feed_seq never falls from one
-batch to the next, so loading batches one at a time stores the same rows as
-one whole load; only new lookup ids differ, because each batch numbers the
-names it is first to bring.  ``load_batches_in_order`` commits each batch on
-its own; ``lookup_ids_by_batch`` computes the same ids in one pass.
+A snapshot records which feed batches it holds, so a later run reads only the
+others.  feed_seq never falls from one batch to the next, so loading batches
+one at a time stores the same rows as one whole load; only new lookup ids
+differ, because each batch numbers the names it is first to bring.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import datetime
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import clean as C
-from ordermill.operators import normalize as N
 from ordermill.plans import insights as I
 from ordermill.plans import reports as R
-from ordermill.plans.warehouse import Warehouse, WarehouseStore, dims_as_lookups, load_feed
+from ordermill.plans.warehouse import Warehouse, WarehouseStore, load_feed
 from ordermill.schema import TABLE_NAMES, TABLE_SCHEMAS, ddl_columns
 from ordermill.sources import files
-from ordermill.sources.store import materialize
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -47,30 +43,61 @@ def reload_check(store: WarehouseStore, feed: DataFrame, dims) -> DataFrame:
     return reduce(lambda x, y: x.unionByName(y), parts)
 
 
-def lookup_ids_by_batch(clean: DataFrame, dims) -> DataFrame:
-    """(lookup, id, name): lookups as loading batch by batch leaves them, computed in one pass.
+ATTEMPTS_SCHEMA = "attempt string, batch_id bigint, status string, logged_at timestamp_ntz"
 
-    A new name gets its id in the batch of its first clean row; within a batch,
-    in code-point order of the spelling.
-    """
-    lookups = dims_as_lookups(dims)
-    parts = []
-    for kind, spec, existing in (("city", N.LOCATIONS, lookups.city_dim), ("cuisine", N.CUISINES, lookups.cuisine_dim),
-                                 ("route", N.ROUTES, lookups.route_dim)):
-        table = N.build_lookup(clean, existing, spec, order_by_batch=True)
-        parts.append(table.select(F.lit(kind).alias("lookup"), F.col(spec.id_col).cast("bigint").alias("id"),
-                                  F.col(spec.name_col).alias("name")))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+
+def log_attempt(store: WarehouseStore, attempt: str, batch_id: int, status: str) -> None:
+    """Add a line to the store's log of load attempts: started, then committed or failed."""
+    line = [(attempt, batch_id, status, datetime.datetime.now())]
+    store.spark.createDataFrame(line, ATTEMPTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store.root}/attempts")
+
+
+def read_attempts(store: WarehouseStore) -> DataFrame:
+    return store.spark.read.schema(ATTEMPTS_SCHEMA).parquet(f"{store.root}/attempts")
+
+
+def load_new_batches(store: WarehouseStore, feed: DataFrame, dims) -> Warehouse:
+    """Load all batches the warehouse doesn't hold yet in one commit; without any, nothing changes."""
+    current = store.open()
+    held = current.batches if current is not None else {}
+    fresh = [r.batch_id for r in feed.select("batch_id").distinct().collect() if r.batch_id not in held]
+    if current is not None and not fresh:
+        return current
+    rows = feed.where(~F.coalesce(F.col("batch_id").isin(list(held)), F.lit(False))) if held else feed
+    return load_feed(store, rows, dims, batches=[b for b in fresh if b is not None]).warehouse
 
 
 def load_batches_in_order(store: WarehouseStore, feed: DataFrame, dims, batch_ids: list[int]) -> Warehouse:
-    """Load the given feed batches one at a time, each in its own atomic commit; reloading one adds nothing."""
+    """Load the given feed batches one at a time, lowest first, each in its own atomic and logged commit.
+
+    Batches the warehouse holds already are not read again.
+    """
     current = store.open()
-    for b in batch_ids:
-        current = load_feed(store, feed.where(F.col("batch_id") == F.lit(b)), dims).warehouse
+    if current is None and not batch_ids:
+        return load_feed(store, feed.limit(0), dims).warehouse
+    for b in sorted(batch_ids):
+        if current is not None and b in current.batches:
+            continue
+        attempt = uuid.uuid4().hex
+        log_attempt(store, attempt, b, "started")
+        try:
+            current = load_feed(store, feed.where(F.col("batch_id") == F.lit(b)), dims, batches=[b]).warehouse
+        except Exception:
+            log_attempt(store, attempt, b, "failed")
+            raise
+        log_attempt(store, attempt, b, "committed")
     return current
 
 
+def lookup_members(w: Warehouse) -> DataFrame:
+    """lookup, id, name of every city, cuisine and route."""
+    parts = [w[table].select(F.lit(kind).alias("lookup"), F.col(key).alias("id"), F.col(name).alias("name"))
+             for kind, table, key, name in (("city", "locations", "location_id", "city"),
+                                            ("cuisine", "cuisines", "cuisine_id", "cuisine_name"),
+                                            ("route", "routes", "route_id", "route_name"))]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def batch_log_status(feed: DataFrame, batch_log: DataFrame) -> DataFrame:
     """Per feed batch: prior status from the batch log ('committed' if any committed attempt, else the latest)."""
     latest = batch_log.groupBy("batch_id").agg(
@@ -84,25 +111,23 @@ def batch_log_status(feed: DataFrame, batch_log: DataFrame) -> DataFrame:
         F.coalesce(F.col("_done") == 1, F.lit(False)).alias("done"), "rows_read")
 
 
-def resume_load(store: WarehouseStore, feed: DataFrame, staged: DataFrame, dims, batch_log: DataFrame) -> DataFrame:
-    """Finish an interrupted load: batches the log marks committed are taken as loaded, the rest are loaded now.
+def resume_load(store: WarehouseStore, feed: DataFrame, dims, batch_log: DataFrame) -> DataFrame:
+    """Finish an interrupted load: batches the log marks committed count as loaded, the rest load in order.
 
-    The store is first brought to the state the committed batches left (one
-    load of their rows); then only the remaining batches are read and loaded.
-    Reports per batch what it did.
+    A new store first takes the committed batches before the first open one,
+    in one commit.  Committed batches after an open one are replayed in their
+    turn there, so that the earliest row of an order wins as in a whole load.
+    Returns one row per batch, whose number bounds what the driver holds.
     """
-    status = materialize(batch_log_status(feed, batch_log), "resume")
-    done = status.where("done").select("batch_id")
-    if store.open() is None:
-        load_feed(store, feed.join(done, "batch_id", "left_semi"), dims)
-    remaining = feed.join(done, "batch_id", "left_anti")
-    load_feed(store, remaining, dims)
-    winners = C.first_row_per_key(C.candidate_rows(staged).select("order_id", "feed_seq", "batch_id"), "order_id")
-    added = winners.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_added"))
-    return status.join(added, "batch_id", "left").select(
-        "batch_id", "prior_status", (~F.col("done")).alias("loaded_now"), F.col("rows_read").cast("bigint"),
-        F.when(~F.col("done"), F.coalesce(F.col("_added"), F.lit(0))).cast("bigint").alias("orders_added"),
-    ).orderBy("batch_id")
+    status = batch_log_status(feed, batch_log).orderBy("batch_id").collect()
+    ids = [r.batch_id for r in status]
+    n_first = next((i for i, r in enumerate(status) if not r.done), len(ids))
+    if store.open() is None and n_first:
+        load_feed(store, feed.where(F.col("batch_id").isin(ids[:n_first])), dims, batches=ids[:n_first])
+    added = load_batches_in_order(store, feed, dims, ids).batches
+    return store.spark.createDataFrame(
+        [(r.batch_id, r.prior_status, not r.done, r.rows_read, None if r.done else added[r.batch_id]) for r in status],
+        "batch_id bigint, prior_status string, loaded_now boolean, rows_read bigint, orders_added bigint")
 
 
 STANDING_REPORTS = {

@@ -18,9 +18,9 @@ from ordermill.plans import insights as I
 from ordermill.plans import loads as L
 from ordermill.plans import models as M
 from ordermill.plans import reports as R
-from ordermill.plans.jobs import change_requests, dims, feed, load_batches, warehouse
+from ordermill.plans.jobs import change_requests, dims, feed, home, load_batches, warehouse
 from ordermill.plans.warehouse import (WarehouseStore, build_tables, clean_with_spellings, dims_as_lookups, fork,
-                                       load_feed, publish_changes, table_row_counts as count_rows)
+                                       publish_changes, table_row_counts as count_rows)
 from ordermill.sources.feed import table_path
 from ordermill.sources.store import materialize, work_dir
 from ordermill.streaming.feed_stream import ALERTS, HOURLY, hourly_report, run_feed_stream, stream_paths
@@ -103,10 +103,9 @@ def build_feedback(spark, folder):
 # ---------------------------------------------------------------- loading
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the feed into a new, empty warehouse and return each table's row count."""
-    store = WarehouseStore(spark, work_dir(spark, "load_warehouse"))
-    result = load_feed(store, feed(spark, folder), dims(spark, folder))
-    return count_rows(result.warehouse)
+    """Load what the folder's warehouse doesn't hold yet and return each table's row count."""
+    store = WarehouseStore(spark, home(spark, folder, "warehouse"))
+    return count_rows(L.load_new_batches(store, feed(spark, folder), dims(spark, folder)))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,8 +336,7 @@ def approx_frequent_food_items(spark, folder):
 
 def delay_regression(spark, folder):
     coefficients = M.delay_regression(warehouse(spark, folder))
-    M.save_coefficients(spark, coefficients, "delay_regression")
-    return coefficients
+    return M.save_coefficients(coefficients, home(spark, folder, "delay_regression"))
 
 
 def satisfaction_regression(spark, folder):
@@ -361,7 +359,7 @@ def satisfaction_feature_importance(spark, folder):
 # ---------------------------------------------------------------- streaming
 
 def _streamed(spark, folder):
-    store_root, checkpoint = stream_paths(work_dir(spark, "stream"))
+    store_root, checkpoint = stream_paths(home(spark, folder, "stream"))
     store = WarehouseStore(spark, store_root)
     return run_feed_stream(spark, table_path(folder, "order_feed"), dims(spark, folder), store, checkpoint)
 
@@ -386,20 +384,21 @@ def reload_check(spark, folder):
 
 
 def incremental_load(spark, folder):
-    """Lookups as a batch-by-batch load leaves them (ids of new names assigned per batch)."""
-    lookups = dims_as_lookups(dims(spark, folder))
-    clean, _ = clean_with_spellings(staged(spark, folder), lookups, None)
-    return L.lookup_ids_by_batch(clean, dims(spark, folder))
+    """Load the batches that are new, one commit each, and return the lookups they leave."""
+    rows = feed(spark, folder)
+    ids = [r.batch_id for r in rows.select("batch_id").distinct().collect()]
+    store = WarehouseStore(spark, home(spark, folder, "incremental_load"))
+    return L.lookup_members(L.load_batches_in_order(store, rows, dims(spark, folder), ids))
 
 
 def resume_load(spark, folder):
-    store = WarehouseStore(spark, work_dir(spark, "resume_load"))
-    return materialize(L.resume_load(store, feed(spark, folder), staged(spark, folder), dims(spark, folder),
-                                     load_batches(spark, folder)), "resume_load")
+    """Load what an interrupted load left open, and report what each batch did."""
+    store = WarehouseStore(spark, home(spark, folder, "resume_load"))
+    return L.resume_load(store, feed(spark, folder), dims(spark, folder), load_batches(spark, folder))
 
 
 def refresh_reports(spark, folder):
-    return L.refresh_reports(spark, warehouse(spark, folder), work_dir(spark, "reports"))
+    return L.refresh_reports(spark, warehouse(spark, folder), home(spark, folder, "reports"))
 
 
 def register_catalog(spark, folder):

@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from ordermill.operators import normalize as N
 from ordermill.operators.clean import Lookups, apply_spellings, candidate_rows, cleaning_counts
 from ordermill.operators.clean import first_row_per_key, fixed_spellings, reject_rows, spelling_map, stage_feed
 from ordermill.operators.integrity import new_key_conflicts, new_orphans
-from ordermill.schema import CLEAN_SCHEMA, TABLE_NAMES, TABLE_SCHEMAS
+from ordermill.schema import TABLE_NAMES, TABLE_SCHEMAS
 from ordermill.sources import files
 from ordermill.sources.store import materialize
 
@@ -35,7 +36,6 @@ from ordermill.sources.store import materialize
 REJECTS = "rejects"
 LABELS = "labels"
 CLEANING = "cleaning_report"
-CLEAN_ROWS = "clean_rows"
 ORDER_FACTS = "order_facts"
 # One row per order: the order left-joined to its delivery (with route name and type) and feedback.
 ORDER_FACTS_SCHEMA = (
@@ -47,7 +47,6 @@ ORDER_FACTS_SCHEMA = (
     "packaging_quality int, food_condition string, has_delivery boolean, has_feedback boolean"
 )
 SIDE_SCHEMAS = {
-    CLEAN_ROWS: CLEAN_SCHEMA,
     ORDER_FACTS: ORDER_FACTS_SCHEMA,
     REJECTS: "feed_seq bigint, order_id string, column_name string, rule string",
     LABELS: "column_name string, fold string, label string",
@@ -55,13 +54,16 @@ SIDE_SCHEMAS = {
               "dropped_duplicates bigint, rows_out bigint",
 }
 ALL_SCHEMAS = {**TABLE_SCHEMAS, **SIDE_SCHEMAS}
+# Tables with rows for each order.
+ORDER_TABLES = ["orders", "order_items", "deliveries", "feedback"]
+WRITERS = 4  # tables that a load writes at the same time
 
 # Key each table is appended by: a stored row with the same key always wins.
 APPEND_KEYS = {
     "locations": ["location_id"], "cuisines": ["cuisine_id"], "routes": ["route_id"],
     "restaurants": ["restaurant_id"], "customers": ["customer_id"], "orders": ["order_id"],
     "order_items": ["order_id", "food_item"], "deliveries": ["order_id"], "feedback": ["order_id"],
-    REJECTS: ["feed_seq"], LABELS: ["column_name", "fold"], CLEAN_ROWS: ["order_id"], ORDER_FACTS: ["order_id"],
+    REJECTS: ["feed_seq"], LABELS: ["column_name", "fold"], ORDER_FACTS: ["order_id"],
 }
 
 
@@ -87,6 +89,11 @@ class Warehouse:
     def lookups(self) -> Lookups:
         return Lookups(self["locations"], self["cuisines"], self["routes"])
 
+    @property
+    def batches(self) -> dict[int, int | None]:
+        """Feed batches the snapshot holds, with the orders each added (none where several were loaded at once)."""
+        return {int(b): n for b, n in self.manifest.get("note", {}).get("batches", {}).items()}
+
     @property
     def has_facts(self) -> bool:
         """The snapshot maintains order_facts in step with orders, deliveries, routes and feedback."""
@@ -148,8 +155,9 @@ class WarehouseStore:
         tables = {t: list(base.manifest["tables"].get(t, [])) if base is not None else [] for t in names}
         for t, segs in segments.items():
             tables[t] = list(segs) if t in replaced else tables[t] + list(segs)
+        kept = base.manifest.get("note", {}) if base is not None else {}
         manifest = {"snapshot_id": load_id, "parent": base.snapshot_id if base else None,
-                    "tables": tables, "note": note or {}}
+                    "tables": tables, "note": kept | (note or {})}
         files.write_text(self.spark, self._path("manifests", f"{load_id}.json"), json.dumps(manifest))
         files.replace_atomically(self.spark, self._path("_CURRENT"), load_id)
         return load_id
@@ -166,23 +174,29 @@ def append_only(new: DataFrame, old: DataFrame | None, keys: list[str]) -> DataF
     return new.join(old.select(*keys), keys, "left_anti")
 
 
-def clean_with_spellings(staged: DataFrame, lookups: Lookups,
-                         known: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Clean feed rows (from a staged feed) and the spelling map used for their labels."""
-    winners = materialize(first_row_per_key(candidate_rows(staged), "order_id"))
+def clean_with_spellings(staged: DataFrame, lookups: Lookups, known: DataFrame | None,
+                         stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Clean feed rows (from a staged feed) and the spelling map used for their labels.
+
+    Rows of orders that are `stored` already are resends and leave first.
+    """
+    candidates = candidate_rows(staged)
+    if stored is not None:
+        candidates = candidates.join(stored.select("order_id"), "order_id", "left_anti").select(*candidates.columns)
+    winners = materialize(first_row_per_key(candidates, "order_id"))
     spellings = materialize(spelling_map(winners, fixed_spellings(lookups, known)))
     return apply_spellings(winners, spellings), spellings
 
 
-def build_tables(clean: DataFrame, lookups: Lookups, order_by_batch: bool = False) -> dict[str, DataFrame]:
+def build_tables(clean: DataFrame, lookups: Lookups) -> dict[str, DataFrame]:
     """The nine tables from clean rows, starting from the given lookup members.
 
     Lookups are materialized first: they are small, and each of them feeds a
     broadcast join into a larger table.
     """
-    locations = materialize(N.build_locations(clean, lookups.city_dim, order_by_batch))
-    cuisines = materialize(N.build_cuisines(clean, lookups.cuisine_dim, order_by_batch))
-    routes = materialize(N.build_routes(clean, lookups.route_dim, order_by_batch))
+    locations = materialize(N.build_locations(clean, lookups.city_dim))
+    cuisines = materialize(N.build_cuisines(clean, lookups.cuisine_dim))
+    routes = materialize(N.build_routes(clean, lookups.route_dim))
     return {
         "locations": locations,
         "cuisines": cuisines,
@@ -245,8 +259,8 @@ class LoadResult:
     warehouse: Warehouse
 
 
-def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, order_by_batch: bool = False,
-              derived=None) -> LoadResult:
+def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, derived=None,
+              batches: list[int] | None = None) -> LoadResult:
     """Load feed rows onto the published snapshot (or onto the lookup rows if there is none).
 
     Insert-only: stored rows, ids and spellings always win; a feed already
@@ -256,6 +270,7 @@ def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, order_by_ba
     `derived(new_clean_rows, base)` may return further tables computed from the
     newly stored clean rows, as {name: (frame, replace)}; they are written and
     published in the same commit, so they can never drift from the tables.
+    `batches` names the feed batches the rows are, for the snapshot's record.
     """
     spark = store.spark
     base = store.open()
@@ -264,13 +279,12 @@ def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, order_by_ba
     known = base[LABELS] if base is not None else None
 
     staged = stage_feed(feed)
-    clean, spellings = clean_with_spellings(staged, lookups, known)
-    if old is not None:
-        clean = clean.join(old["orders"].select("order_id"), "order_id", "left_anti")
+    clean, spellings = clean_with_spellings(staged, lookups, known, old["orders"] if old else None)
     clean = materialize(clean)
-    built = build_tables(clean, lookups, order_by_batch)
+    built = build_tables(clean, lookups)
 
-    new = {t: append_only(df, old[t] if old else None, APPEND_KEYS[t]) for t, df in built.items()}
+    # All orders left are new, so only the other tables are compared with stored rows.
+    new = {t: append_only(df, old[t] if old and t not in ORDER_TABLES else None, APPEND_KEYS[t]) for t, df in built.items()}
     if base is None:
         # The first load also stores the existing lookup rows themselves.
         new.update({t: built[t] for t in ("locations", "cuisines", "routes")})
@@ -278,7 +292,6 @@ def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, order_by_ba
     new[LABELS] = append_only(spellings, old[LABELS] if old else None, APPEND_KEYS[LABELS])
     load_id = new_load_id()
     new[CLEANING] = cleaning_counts(staged).select(F.lit(load_id).alias("load_id"), "*")
-    new[CLEAN_ROWS] = clean
     facts_kept = base is None or base.has_facts
     if facts_kept:
         new[ORDER_FACTS] = facts_from_clean(clean, built["routes"])
@@ -289,14 +302,16 @@ def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, order_by_ba
             if replace:
                 replaced.add(name)
 
-    segments = {}
-    for t, df in new.items():
-        path = store.write_segment(load_id, t, df)
-        new[t] = spark.read.schema(df.schema).parquet(path)
-        segments[t] = [path]
-    audit_new_rows({t: new[t] for t in TABLE_NAMES}, {t: old[t] for t in TABLE_NAMES} if old else None)
-    snapshot_id = store.publish(load_id, segments, base, replaced=frozenset(replaced),
-                                note={"order_facts": facts_kept})
+    with ThreadPoolExecutor(WRITERS) as pool:
+        paths = dict(zip(new, pool.map(lambda t: store.write_segment(load_id, t, new[t]), new)))
+    new = {t: spark.read.schema(df.schema).parquet(paths[t]) for t, df in new.items()}
+    segments = {t: [path] for t, path in paths.items()}
+    audit_new_rows({t: new[t] for t in TABLE_NAMES}, {t: old[t] for t in TABLE_NAMES if t not in ORDER_TABLES} if old else None)
+    note = {"order_facts": facts_kept}
+    if batches:
+        added = new["orders"].count() if len(batches) == 1 else None
+        note["batches"] = (base.batches if base is not None else {}) | dict.fromkeys(batches, added)
+    snapshot_id = store.publish(load_id, segments, base, replaced=frozenset(replaced), note=note)
     return LoadResult(snapshot_id, store.open(snapshot_id))
 
 
@@ -315,7 +330,7 @@ def fork(base: Warehouse, store: WarehouseStore) -> Warehouse:
     load_id = new_load_id()
     segments = {t: list(base.manifest["tables"].get(t, [])) for t in ALL_SCHEMAS}
     store.publish(load_id, segments, None, replaced=frozenset(ALL_SCHEMAS),
-                  note={"forked_from": base.snapshot_id, "order_facts": base.has_facts})
+                  note=base.manifest["note"] | {"forked_from": base.snapshot_id})
     return store.open(load_id)
 
 

@@ -1,30 +1,59 @@
-"""Loading the feed batch by batch, each in its own commit, ends like the whole load (lookup ids aside)."""
+"""Loads batch by batch: each in its own commit, never twice, and equal to the whole load (lookup ids aside)."""
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from helpers import rows
-from ordermill.plans import run
+from helpers import duck_rows, rows
+from ordermill.plans import loads, run
+from ordermill.plans import reference_sql as S
 from ordermill.plans.jobs import dims, feed
-from ordermill.plans.loads import load_batches_in_order
-from ordermill.plans.warehouse import WarehouseStore, load_feed
+from ordermill.plans.warehouse import IntegrityError, WarehouseStore, load_feed
 
+LOG_DDL = "attempt_id bigint, batch_id bigint, status string, started_at timestamp_ntz, finished_at timestamp_ntz"
 
-def test_batches_in_order_match_whole_load(spark, small_dir):
-    f = feed(spark, small_dir)
+
+@pytest.fixture
+def store(spark):
+    return WarehouseStore(spark, tempfile.mkdtemp(prefix="batches-"))
+
+
+def test_interrupted_batch_leaves_nothing_and_resumes(spark, small_dir, store, monkeypatch):
+    f, d = feed(spark, small_dir), dims(spark, small_dir)
     batches = sorted(r.batch_id for r in f.select("batch_id").distinct().collect())
     assert len(batches) > 1
-    store = WarehouseStore(spark, tempfile.mkdtemp(prefix="batches-"))
-    w = load_batches_in_order(store, f, dims(spark, small_dir), batches)
-    lookups = {(r.lookup, r.name): r.id for r in run.incremental_load(spark, small_dir).collect()}
-    stored = ({("city", r.city): r.location_id for r in w["locations"].collect()}
-              | {("cuisine", r.cuisine_name): r.cuisine_id for r in w["cuisines"].collect()}
-              | {("route", r.route_name): r.route_id for r in w["routes"].collect()})
-    assert stored == lookups
+    loads.load_batches_in_order(store, f, d, batches[:1])
+    before = store.open().snapshot_id
+
+    def refuse(*_):
+        raise IntegrityError("made-up breach")
+
+    with monkeypatch.context() as m:
+        m.setattr("ordermill.plans.warehouse.audit_new_rows", refuse)
+        with pytest.raises(IntegrityError):
+            loads.load_batches_in_order(store, f, d, batches)
+    assert store.open().snapshot_id == before
+
+    w = loads.load_batches_in_order(store, f, d, batches)
+    assert rows(loads.lookup_members(w)) == duck_rows(small_dir, S.INCREMENTAL_LOAD_SQL)
     assert rows(w["orders"]) == rows(run.build_orders(spark, small_dir))
-    assert rows(w["order_items"].drop("order_item_id")) == rows(run.build_order_items(spark, small_dir).drop(
-        "order_item_id"))
-    before = {t: w[t].count() for t in ("orders", "customers", "order_items")}
-    again = load_feed(store, f.where(F.col("batch_id") == batches[0]), dims(spark, small_dir)).warehouse
-    assert {t: again[t].count() for t in before} == before
+    assert rows(w["order_items"]) == rows(run.build_order_items(spark, small_dir))
+    done = loads.read_attempts(store).where("status <> 'started'").groupBy("status").count()
+    assert dict(map(tuple, done.collect())) == {"committed": len(batches), "failed": 1}
+    assert loads.load_batches_in_order(store, f, d, batches).snapshot_id == w.snapshot_id
+
+    again = load_feed(store, f.where(F.col("batch_id") == batches[0]), d).warehouse  # even when read again
+    assert {t: again[t].count() for t in w.core} == {t: w[t].count() for t in w.core}
+
+
+def test_resume_with_a_gap_in_the_log(spark, small_dir, store):
+    log = spark.createDataFrame([(1, 1, "committed", None, None)], LOG_DDL)  # made up: 0 and 2 are open
+    out = loads.resume_load(store, feed(spark, small_dir), dims(spark, small_dir), log).collect()
+    assert [(r.batch_id, r.prior_status, r.loaded_now) for r in out] == [(0, "new", True), (1, "committed", False), (2, "new", True)]
+    assert rows(store.open()["orders"]) == rows(run.build_orders(spark, small_dir))
+
+
+def test_second_whole_load_adds_nothing(spark, small_dir):
+    first = rows(run.load_warehouse(spark, small_dir))
+    assert first == rows(run.load_warehouse(spark, small_dir)) == duck_rows(small_dir, S.TABLE_ROW_COUNTS_SQL)
