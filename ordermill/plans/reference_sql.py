@@ -700,3 +700,47 @@ SELECT b.batch_id,
   NOT coalesce(l.done = 1, false) AS loaded_now, CAST(b.rows_read AS BIGINT) AS rows_read,
   CAST(CASE WHEN coalesce(l.done = 1, false) THEN NULL ELSE coalesce(a.n, 0) END AS BIGINT) AS orders_added
 FROM batches b LEFT JOIN log l USING (batch_id) LEFT JOIN added a USING (batch_id)"""
+
+LOYALTY_COHORTS_SQL = _q(f"""SELECT c.loyalty_program, f.cohort AS cohort_month,
+    CAST(datediff('month', f.cohort, date_trunc('month', o.order_time)) AS INTEGER) AS month_number,
+    g.n AS n_customers, count(DISTINCT o.customer_id) AS n_active, count(DISTINCT o.customer_id) / g.n AS retention,
+    count(*) AS n_orders, CAST(sum(o.order_value) AS {MONEY}) AS revenue
+FROM orders o JOIN customers c USING (customer_id)
+JOIN (SELECT customer_id, CAST(date_trunc('month', min(order_time)) AS DATE) AS cohort FROM orders GROUP BY 1) f USING (customer_id)
+JOIN (SELECT loyalty_program, cohort, count(*) AS n FROM customers JOIN (
+        SELECT customer_id, CAST(date_trunc('month', min(order_time)) AS DATE) AS cohort FROM orders GROUP BY 1) USING (customer_id)
+      GROUP BY 1, 2) g ON g.loyalty_program IS NOT DISTINCT FROM c.loyalty_program AND g.cohort = f.cohort
+GROUP BY 1, 2, 3, 4""")
+
+RETURN_AFTER_DELAY_SQL = _q("""SELECT outcome, count(*) AS n_orders, count(*) FILTER (back) AS n_returned,
+    count(*) FILTER (back) / count(*) AS return_rate, avg(epoch_us(next) - epoch_us(order_time)) FILTER (back) / 86400e6 AS avg_days_to_return
+FROM (SELECT *, coalesce(next <= order_time + INTERVAL 30 DAY, false) AS back FROM (
+    SELECT o.order_time, CASE WHEN d.delivery_delay >= 15 THEN 'late' WHEN d.delivery_delay < 15 THEN 'on_time' ELSE 'unknown' END AS outcome,
+        lead(o.order_time) OVER (PARTITION BY o.customer_id ORDER BY o.order_time, o.order_id) AS next, max(o.order_time) OVER () AS latest
+    FROM orders o LEFT JOIN deliveries d USING (order_id)))
+WHERE order_time <= latest - INTERVAL 30 DAY
+GROUP BY 1""")
+
+_HISTORY = ["age", "gender", "location", "order_history", "order_frequency", "loyalty_program", "preferred_cuisine"]
+
+CUSTOMER_HISTORY_SQL = f"""WITH {_clean_ctes()},
+known AS (SELECT customer_id, order_time, feed_seq,
+    {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _HISTORY)}
+  FROM clean WINDOW w AS (PARTITION BY customer_id ORDER BY order_time, feed_seq ROWS UNBOUNDED PRECEDING)),
+marked AS (SELECT *, CASE WHEN row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _HISTORY)}
+    THEN 1 ELSE 0 END AS begins FROM known WINDOW w AS (PARTITION BY customer_id ORDER BY order_time, feed_seq)),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY customer_id ORDER BY order_time, feed_seq) AS version FROM marked)
+SELECT customer_id, CAST(version AS INTEGER) AS version, {", ".join(f"any_value({c}) AS {c}" for c in _HISTORY)},
+    min(order_time) AS valid_from, lead(min(order_time)) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to, count(*) AS n_orders
+FROM numbered GROUP BY customer_id, version"""
+
+DISHES_ORDERED_TOGETHER_SQL = _q(f"""SELECT x.name AS dish_a, y.name AS dish_b, count(*) AS n_orders, x.n AS n_a, y.n AS n_b,
+    CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM parts) / (x.n * y.n) AS lift
+FROM (SELECT DISTINCT order_id, dish FROM parts) a JOIN (SELECT DISTINCT order_id, dish FROM parts) b USING (order_id)
+JOIN dishes x ON x.dish = a.dish JOIN dishes y ON y.dish = b.dish
+WHERE x.name < y.name GROUP BY x.name, y.name, x.n, y.n""", _warehouse_ctes() + f""",
+parts AS (SELECT order_id, order_item_id, place, regexp_replace(part, '^{_WS}+|{_WS}+$', '', 'g') AS part,
+    {fold(f"regexp_replace(part, '^{_WS}+|{_WS}+$', '', 'g')")} AS dish
+  FROM (SELECT order_id, order_item_id, unnest(string_split(food_item, ',')) AS part, generate_subscripts(string_split(food_item, ','), 1) AS place
+        FROM order_items WHERE food_item <> 'unknown') WHERE regexp_replace(part, '^{_WS}+|{_WS}+$', '', 'g') <> ''),
+dishes AS (SELECT dish, arg_min(part, order_item_id * 1000 + place) AS name, count(DISTINCT order_id) AS n FROM parts GROUP BY 1)""")

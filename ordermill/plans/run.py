@@ -14,10 +14,12 @@ from ordermill.operators import clean as C
 from ordermill.operators import integrity as K
 from ordermill.operators import sketches as S
 from ordermill.plans import audits as A
+from ordermill.plans import customers as B
 from ordermill.plans import insights as I
 from ordermill.plans import loads as L
 from ordermill.plans import models as M
 from ordermill.plans import reports as R
+from ordermill.plans.dishes import dishes_ordered_together as dish_pairs
 from ordermill.plans.jobs import change_requests, dims, feed, home, load_batches, warehouse
 from ordermill.plans.warehouse import (WarehouseStore, build_tables, clean_with_spellings, dims_as_lookups, fork,
                                        publish_changes, table_row_counts as count_rows)
@@ -29,6 +31,7 @@ from ordermill.streaming.feed_stream import ALERTS, HOURLY, hourly_report, run_f
 BUSIEST_RESTAURANT = 17
 LATE_MINUTES = 15
 LATE_LIMIT = 100
+RETURN_DAYS = 30
 SAMPLE_CUSTOMER = "CUST000000002"
 TOP_ITEMS = 10
 
@@ -232,6 +235,24 @@ def loyalty_roi(spark, folder):
     return I.loyalty_roi(warehouse(spark, folder))
 
 
+# ---------------------------------------------------------------- customers and dishes over time
+
+def loyalty_cohorts(spark, folder):
+    return B.loyalty_cohorts(warehouse(spark, folder))
+
+
+def return_after_delay(spark, folder):
+    return B.return_after_delay(warehouse(spark, folder), LATE_MINUTES, RETURN_DAYS)
+
+
+def customer_history(spark, folder):
+    return B.customer_history(materialize(clean_feed(spark, folder), "clean_feed"))
+
+
+def dishes_ordered_together(spark, folder):
+    return dish_pairs(warehouse(spark, folder))
+
+
 # ---------------------------------------------------------------- audits
 
 def feed_value_audit(spark, folder):
