@@ -51,8 +51,11 @@ def input_fingerprint(spark: SparkSession, folder: str, names: tuple[str, ...])
         p = jvm.org.apache.hadoop.fs.Path(table_path(folder, n))
         fs = p.getFileSystem(conf)
         qualified = fs.makeQualified(p)
-        for st in fs.listStatus(qualified):
-            h.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+        found, entries = fs.listFiles(qualified, True), []
+        while found.hasNext():
+            st = found.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}\n")
+        h.update("".join(sorted(entries)).encode())
     return h.hexdigest()[:24]
 
 

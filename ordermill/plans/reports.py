@@ -65,14 +65,9 @@ def order_summary(w: Warehouse) -> DataFrame:
     customers = w["customers"]
     loc = w["locations"].select("location_id", "city")
     cui = w["cuisines"].select("cuisine_id", F.col("cuisine_name").alias("preferred_cuisine"))
-    routes = w["routes"].select("route_id", "route_name", "route_type")
     cust = customers.join(sized(loc), "location_id", "left").join(sized(cui), "cuisine_id", "left")
-    deliveries = w["deliveries"].join(sized(routes), "route_id", "left")
-    out = (w["orders"]
-           .join(w["order_items"].select("order_id", "food_item"), "order_id", "left")
-           .join(cust, "customer_id", "left")
-           .join(deliveries, "order_id", "left")
-           .join(w["feedback"], "order_id", "left"))
+    out = (order_facts(w).join(w["order_items"].select("order_id", "food_item"), "order_id", "left")
+           .join(cust, "customer_id", "left"))
     return out.select(
         "order_id", "order_time", "order_value", "delivery_method", "restaurant_id", "food_item",
         "customer_id", "age", "gender", "loyalty_program", "order_history", "order_frequency", "city",

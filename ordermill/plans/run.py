@@ -19,6 +19,7 @@ from ordermill.plans import insights as I
 from ordermill.plans import loads as L
 from ordermill.plans import models as M
 from ordermill.plans import reports as R
+from ordermill.plans.change_feed import write_change_feed
 from ordermill.plans.dishes import dishes_ordered_together as dish_pairs
 from ordermill.plans.jobs import change_requests, dims, feed, home, load_batches, warehouse
 from ordermill.plans.warehouse import (WarehouseStore, build_tables, clean_with_spellings, dims_as_lookups, fork,
@@ -308,15 +309,21 @@ def integrity_audit(spark, folder):
 
 # ---------------------------------------------------------------- change requests
 
-def _change_job(spark, folder, change, purpose, audit=True):
-    """Apply `change` to a fork of the folder's warehouse and publish the changed tables as one snapshot."""
+def changed_warehouse(spark, folder, change, purpose):
+    """Apply `change` to a fork of the folder's warehouse and publish the changed tables as one snapshot.
+
+    Returns the snapshots before and after, and the change's report.
+    """
     base = warehouse(spark, folder)
     store = WarehouseStore(spark, work_dir(spark, purpose))
     start = fork(base, store)
     changed, report = change(start.core, change_requests(spark, folder))
     report = materialize(report, purpose)
-    publish_changes(store, start, {t: df for t, df in changed.items() if df is not start.core.get(t)}, audit)
-    return report
+    return start, publish_changes(store, start, {t: df for t, df in changed.items() if df is not start.tables[t]}), report
+
+
+def _change_job(spark, folder, change, purpose):
+    return changed_warehouse(spark, folder, change, purpose)[2]
 
 
 def delete_orders_cascade(spark, folder):
@@ -428,3 +435,8 @@ def register_catalog(spark, folder):
 
 def apply_change_requests(spark, folder):
     return _change_job(spark, folder, X.apply_change_requests, "apply_change_requests")
+
+
+def warehouse_change_feed(spark, folder):
+    before, after, _ = changed_warehouse(spark, folder, X.apply_change_requests, "apply_change_requests")
+    return write_change_feed(before, after, work_dir(spark, "change_feed"))

@@ -334,7 +334,7 @@ def fork(base: Warehouse, store: WarehouseStore) -> Warehouse:
     return store.open(load_id)
 
 
-def publish_changes(store: WarehouseStore, base: Warehouse, changed: dict[str, DataFrame], audit: bool = True) -> Warehouse:
+def publish_changes(store: WarehouseStore, base: Warehouse, changed: dict[str, DataFrame]) -> Warehouse:
     """Write changed tables as new segments, audit keys on the result, and publish them in one commit."""
     from ordermill.operators.integrity import check_foreign_keys, check_unique_keys
 
@@ -347,11 +347,10 @@ def publish_changes(store: WarehouseStore, base: Warehouse, changed: dict[str, D
     facts_kept = base.has_facts
     if facts_kept and set(changed) & {"orders", "deliveries", "feedback", "routes"}:
         segments[ORDER_FACTS] = [store.write_segment(load_id, ORDER_FACTS, facts_from_tables(frames))]
-    if audit:
-        dupes = check_unique_keys(frames).limit(5).collect()
-        orphan_rows = check_foreign_keys(frames).limit(5).collect()
-        if dupes or orphan_rows:
-            raise IntegrityError(f"change refused: duplicate keys {dupes}, orphan foreign keys {orphan_rows}")
+    dupes = check_unique_keys(frames).limit(5).collect()
+    orphan_rows = check_foreign_keys(frames).limit(5).collect()
+    if dupes or orphan_rows:
+        raise IntegrityError(f"change refused: duplicate keys {dupes}, orphan foreign keys {orphan_rows}")
     snapshot = store.publish(load_id, segments, base, replaced=frozenset(segments),
                              note={"order_facts": facts_kept})
     return store.open(snapshot)

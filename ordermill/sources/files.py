@@ -6,6 +6,7 @@ HDFS or an object store.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -62,8 +63,9 @@ def replace_atomically(spark: SparkSession, path: str, text: str) -> None:
         options[0] = rename.OVERWRITE
         jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf).rename(src, dst, options)
         return
-    except Exception:
-        pass
+    except Py4JJavaError as e:
+        if "Unsupported" not in e.java_exception.getClass().getSimpleName():
+            raise
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, False)
