@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.llm import textblocks as tb
+from ordermill.llm.columns import put_back, set_aside
 from ordermill.sources.store import materialize
 
 AUTOMATON_BYTES = 500_000
@@ -208,6 +209,6 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max
     A document goes when more than `max_coverage` of its words lie in passages.
     All columns of `docs` are returned; only texts with a passage change.
     """
-    found = find_passages(docs, benchmark, window, cut=True)
+    found = find_passages(set_aside(docs, "text"), benchmark, window, cut=True)
     n_hit = F.aggregate("hits", F.lit(0), lambda total, h: total + h["last"] - h["first"] + 1)
-    return found.where(n_hit <= max_coverage * F.col("n_words")).select(*docs.columns)
+    return put_back(found.where(n_hit <= max_coverage * F.col("n_words")), docs, "text")

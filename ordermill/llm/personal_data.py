@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.llm.columns import put_back, set_aside
 from ordermill.sources.store import materialize
 
 # A match can only begin where its first run of characters does, or right after the match before (\G).
@@ -122,9 +123,11 @@ def redact(docs: DataFrame) -> DataFrame:
         F.coalesce(F.get("_cuts", i + 1)["start"], F.length("text")) - cut["end"]).cast("int"))
     kept = F.concat(F.substring(F.col("text"), F.lit(1), F.get("_cuts", F.lit(0))["start"].cast("int")),
                     F.array_join(F.transform("_cuts", lambda cut, i: F.concat(F.lit("[PERSONAL DATA]"), after(cut, i))), ""))
-    out = docs.withColumn("_key", text_key()).join(cuts.select(F.col("key").alias("_key"), F.col("cuts").alias("_cuts")), "_key", "left")
+    needed = "doc_id", "text"
+    out = set_aside(docs, *needed).withColumn("_key", text_key()).join(
+        cuts.select(F.col("key").alias("_key"), F.col("cuts").alias("_cuts")), "_key", "left")
     text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(kept)
-    return out.select(*(text.alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    return put_back(out.withColumn("text", text), docs, *needed)
 
 
 def span_digest(docs: DataFrame) -> DataFrame:

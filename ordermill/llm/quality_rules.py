@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.llm import textblocks as tb
+from ordermill.llm.columns import put_back, set_aside
 
 WINDOW = 8
 
@@ -136,12 +137,21 @@ def judge_by_host(measured: DataFrame, host: str, min_words: int = 20, max_repea
     at least a share `usual` of the host's documents show.  `measured` is read
     twice, once for the hosts' records.  Documents without a host form one host.
     """
-    hosted = measured.withColumns({s: F.expr(f"n_words > 0 AND {c}").cast("int") for s, c in SIGNS.items()})
-    hosts = hosted.groupBy(F.col(host).alias("_host")).agg(F.count("*").alias("n_docs"), *(F.sum(s).alias(s) for s in SIGNS))
+    hosted = measured.withColumns({f"_{s}": F.expr(f"n_words > 0 AND {c}").cast("int") for s, c in SIGNS.items()})
+    hosts = hosted.groupBy(F.col(host).alias("_host")).agg(F.count("*").alias("n_docs"), *(F.sum(f"_{s}").alias(s) for s in SIGNS))
     prior = _prior(hosts)
     record = hosts.select("_host", *(((F.col(s) + prior[s][0]) / (F.col("n_docs") + sum(prior[s]))).alias(f"_{s}_rate") for s in SIGNS))
     judged = hosted.join(record, F.col(host).eqNullSafe(F.col("_host")), "left")
     base = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_pct} * n_words")
-    rejected = F.greatest(*(F.when(F.col(f"_{s}_rate") >= usual, F.col(s)).otherwise(0) for s in SIGNS)) > 0
+    rejected = F.greatest(*(F.when(F.col(f"_{s}_rate") >= usual, F.col(f"_{s}")).otherwise(0) for s in SIGNS)) > 0
     return (judged.withColumn("base_failed", base).withColumn("kept", ~F.col("base_failed") & ~rejected)
-            .drop("_host", *SIGNS, *(f"_{s}_rate" for s in SIGNS)))
+            .drop("_host", *(f"_{s}" for s in SIGNS), *(f"_{s}_rate" for s in SIGNS)))
+
+
+def drop_rejected(docs: DataFrame, host: str, **limits: float) -> DataFrame:
+    """The documents that the rules keep, with all their columns as they were.
+
+    `limits` are those of judge_by_host.  Null and empty texts have no words and go.
+    """
+    needed = host, "text"
+    return put_back(judge_by_host(measure(set_aside(docs, *needed)), host, **limits).where("kept"), docs, *needed)

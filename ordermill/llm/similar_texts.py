@@ -18,10 +18,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import textblocks as tb
+from ordermill.llm.columns import put_back, set_aside
 from ordermill.llm.components import connected_components
 from ordermill.operators.joins import sized
 from ordermill.sources.store import materialize
@@ -159,18 +160,15 @@ def _blocks(members: DataFrame) -> DataFrame:
     return dealt.select("node", "component", "part", block.alias("block"), "grams")
 
 
-def join_similar_texts(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.9995) -> DataFrame:
-    """Find, for every document, which group of similar texts it is in and how many texts it is similar to.
+def _text_node() -> Column:
+    """Stands for a text in joins; null without text."""
+    return F.when(F.length("text") > 0, F.xxhash64("text"))
 
-    Two texts are linked if the Jaccard similarity of their word n-grams is at
-    least `similarity`; such a pair is found with a chance of `recall` or more.
-    Returns one row per input row: doc_id, class_id (the smallest doc_id among
-    all documents that links and equal texts connect) and n_links (different
-    texts linked to this one).  Documents without text are in no group: their
-    class_id is their own id.  Repeated rows count as copies.
-    """
+
+def _grouped(docs: DataFrame, n: int, similarity: float, recall: float) -> DataFrame:
+    """doc_id, node, group (null without text) and n_links of every input row."""
     bands, rows = choose_bands(similarity, recall)
-    node = F.when(F.length("text") > 0, F.xxhash64("text"))
+    node = _text_node()
     signed = materialize(docs.select("doc_id", node.alias("node"), "text").mapInArrow(
         _signatures(n, bands, rows), "doc_id long, node long, bands array<long>"), "signatures")
     texts = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
@@ -188,16 +186,42 @@ def join_similar_texts(docs: DataFrame, n: int = 5, similarity: float = 0.8, rec
         _compared(similarity), "node long, other long, links long"), "links")
     groups = connected_components(compared.select(F.col("node").alias("a"), F.col("other").alias("b")))
     links = compared.groupBy("node").agg(F.sum("links").alias("n_links")).join(groups, "node")
-    found = materialize(signed.drop("bands").join(links, "node", "left").select(
-        "doc_id", F.coalesce("component", "node").alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "grouped")
+    return materialize(signed.drop("bands").join(links, "node", "left").select(
+        "doc_id", "node", F.coalesce("component", "node").alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "grouped")
+
+
+def join_similar_texts(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.9995) -> DataFrame:
+    """Find, for every document, which group of similar texts it is in and how many texts it is similar to.
+
+    Two texts are linked if the Jaccard similarity of their word n-grams is at
+    least `similarity`; such a pair is found with a chance of `recall` or more.
+    Returns one row per input row: doc_id, class_id (the smallest doc_id among
+    all documents that links and equal texts connect) and n_links (different
+    texts linked to this one).  Documents without text are in no group: their
+    class_id is their own id.  Repeated rows count as copies.
+    """
+    found = _grouped(docs, n, similarity, recall)
     first = found.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("class_id"))
     return found.join(first, "group", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "n_links")
 
 
-def keep_one_of_each(docs: DataFrame, **how) -> DataFrame:
-    """Keep of every group of similar texts the document with the smallest id, and all documents without text or id."""
-    classes = materialize(join_similar_texts(docs, **how), "classes")
-    extra = materialize(classes.where("class_id <> doc_id").select("doc_id").distinct(), "extra-copies")
-    kept = docs.join(sized(extra), "doc_id", "left_anti").select(*docs.columns)
-    repeated = classes.where("class_id = doc_id").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.where("doc_id IS NULL").unionByName(kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]))
+def keep_one_of_each(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.9995) -> DataFrame:
+    """Keep one document of every group of similar texts, and all documents without text.
+
+    The one with the smallest id stays; documents without an id come last.
+    Different texts under one id are documents of their own.  Of a repeated row
+    one copy stays.
+    """
+    key = F.xxhash64("doc_id", "node")
+    found = _grouped(docs, n, similarity, recall).where("group IS NOT NULL").select("doc_id", "group", key.alias("_key"))
+    first = found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"].alias("stays"))
+    rows = materialize(found.join(first, "group").groupBy("_key").agg(
+        F.first(F.col("_key") == F.col("stays")).alias("stays"), F.count("*").alias("n")).where("NOT stays OR n > 1"), "extra-copies")
+
+    needed = "doc_id", "text"
+    keyed = set_aside(docs, *needed).withColumn("_key", F.when(_text_node().isNotNull(), F.xxhash64("doc_id", _text_node())))
+    kept = keyed.join(sized(rows.select("_key")), "_key", "left_anti")
+    repeated = materialize(rows.where("stays").select("_key"), "repeated-rows")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(sized(repeated), "_key", "left_semi").dropDuplicates(["_key"]))
+    return put_back(kept, docs, *needed)
