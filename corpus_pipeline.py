@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm.decontaminate import remove_passages
 from ordermill.llm.personal_data import redact
-from ordermill.llm.quality_rules import judge_by_host, measure
+from ordermill.llm.quality_rules import drop_rejected
 from ordermill.llm.similar_texts import keep_one_of_each
 from ordermill.llm.source_mix import mix_sources
 from ordermill.sources.store import materialize
@@ -23,7 +23,7 @@ from ordermill.sources.store import materialize
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return judge_by_host(measure(docs), "source").where("kept").select(*docs.columns)
+    return drop_rejected(docs, "source")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
