@@ -243,8 +243,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, with_text: bool
         runs.repartition("name").mapInArrow(
             _folded(["name", "around", "row_key", "first", "last"], _judge_runs),
             "name long, row_key long, first int, last int, repeated boolean, closer boolean"), "repeated-runs")
-    unsettled = (marks.where("closer").groupBy("row_key")
-                 .agg(F.collect_list(F.struct("name", "first", "last")).alias("runs")))
+    # A run is marked once for each chunk that it was held for, and must not count as its own repetition.
+    unsettled = (marks.where("closer").select("row_key", "name", "first", "last").repartition("row_key").distinct()
+                 .groupBy("row_key").agg(F.collect_list(F.struct("name", "first", "last")).alias("runs")))
     # A repeated row has one key; its windows are named once and repeat anyway.
     windows = (keyed.select("row_key", "text").join(unsettled.hint("shuffle_hash"), "row_key")
                .select("row_key", "text", "runs")

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from ordermill.llm import repeated_passages
 from ordermill.llm.repeated_passages import remove_repeated_passages
 
 
@@ -47,3 +48,19 @@ def test_repeated_rows_and_empty_table(spark, texts):
 def test_kept_text(texts):
     got = remove_repeated_passages(texts(["aa0123456789", "0123456789bb"]), 10, with_text=True).collect()
     assert sorted(bytes(r.kept) for r in got) == [b"aa", b"bb"]
+
+
+def test_small_chunks_keep_unique_text(spark, texts, monkeypatch):
+    """A short line in many texts is met again in every chunk of a partition; what stands around it is unique."""
+    monkeypatch.setattr(repeated_passages, "FOLD_ROWS", 3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        rng = random.Random(5)
+        letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+        shared = letters(50)
+        rows = [letters(60) + " Licensed to all readers. " + letters(60) for _ in range(40)]
+        rows += [letters(9) + shared + letters(9), shared, rows[3], rows[4][20:90]]
+        got = {r[0]: tuple(r[1:]) for r in remove_repeated_passages(texts(rows), 40).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == brute_force(rows, 40)
