@@ -1,9 +1,9 @@
 """Turn raw documents into a deduplicated, clean and balanced training corpus.
 
-    python corpus_pipeline.py <folder with documents.parquet and benchmark.parquet>
+    python corpus_pipeline.py <folder with documents.parquet and benchmark.parquet> <new folder for the corpus>
 
-Each stage takes what the one before kept.  All but the last return documents
-with their columns; the last says how often the training mix takes each.
+Each stage takes what the one before kept, and returns documents with all their
+columns.  The last repeats or leaves out documents as the training mix needs.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from ordermill.llm.decontaminate import remove_passages
 from ordermill.llm.personal_data import redact
 from ordermill.llm.quality_rules import drop_rejected
 from ordermill.llm.similar_texts import keep_one_of_each
-from ordermill.llm.source_mix import mix_sources
+from ordermill.llm.source_mix import take_mix
 from ordermill.sources.store import materialize
 
 
@@ -42,8 +42,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Copies of each document that bring the sources to their target sizes."""
-    return mix_sources(docs, weights=[3, 1, 2])
+    """Take each document as often as brings the sources to their target sizes."""
+    return take_mix(docs, weights=[3, 1, 2])
 
 
 STAGES = [
@@ -64,4 +64,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    run(SparkSession.builder.getOrCreate(), sys.argv[1]).show()
+    run(SparkSession.builder.getOrCreate(), sys.argv[1]).write.parquet(sys.argv[2])

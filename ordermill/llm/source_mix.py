@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.llm.columns import put_back, set_aside
 from ordermill.sources.store import materialize
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -105,8 +106,28 @@ def mix_sources(docs: DataFrame, weights: list[float], source: str = "source", s
     `most`) and taken (words).  Null and empty texts have size 0 and are not
     taken.  Repeated rows count each.  The same input gives the same mix.
     """
+    return _decided(docs.select("doc_id", "text", source), weights, source, share, most)
+
+
+def take_mix(docs: DataFrame, weights: list[float], source: str = "source", share: float = 1.5, most: int = 2) -> DataFrame:
+    """The mix itself: every document as often as mix_sources decides, with all its columns.
+
+    Documents may share an id or have none; each row is decided on its own.
+    """
+    needed = "doc_id", "text", source
+    # Stored, as the numbers of rows that are computed twice could differ.
+    rows = materialize(set_aside(docs, *needed).withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    decided = _decided(rows.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", source, "_row"), weights, source, share, most)
+    copies = decided.where("copies > 0").select("_row", F.sequence(F.lit(1).cast("long"), "copies").alias("_copies"))
+    taken = rows.join(copies.hint("shuffle_hash"), "_row").withColumn("_copy", F.explode("_copies"))
+    return put_back(taken, docs, *needed)
+
+
+def _decided(docs: DataFrame, weights: list[float], source: str, share: float, most: int) -> DataFrame:
+    """What mix_sources returns, with all columns of `docs` but text and source."""
+    own = [c for c in docs.columns if c not in ("text", source)]
     sized = materialize(docs.select(
-        "doc_id", F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1")).alias("origin"),
+        *own, F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1")).alias("origin"),
         F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size")), "sizes")
     sources = share_out(sized.groupBy("origin").agg(F.sum("size").alias("source_size")), weights, share, most)
     sources = materialize(sources, "source-targets")
@@ -120,12 +141,12 @@ def mix_sources(docs: DataFrame, weights: list[float], source: str = "source", s
     parts = (copies.where(F.col("n") >= 2 * DOCS_PER_TASK).select("origin", "size").join(placed, ["origin", "size"])
              .groupBy("origin", "size", "part").agg(F.count("*").alias("in_part"))
              .select("origin", "size", "part", F.coalesce(before, F.lit(0)).alias("before")))
-    inner = Window.partitionBy("origin", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
+    inner = Window.partitionBy("origin", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(1)), *own)
     placed = placed.where("size > 0").withColumn("place", F.row_number().over(inner) - 1).unionByName(
         placed.where("size = 0").withColumn("place", F.lit(0)))
     place = F.col("place") + F.coalesce("before", F.lit(0))
     upto = lambda k: F.floor(k * F.col("copies") / F.col("n"))
     return (placed.join(parts, ["origin", "size", "part"], "left").join(sources, "origin")
             .withColumn("copies", F.coalesce(upto(place + 1) - upto(place), F.lit(0)).cast("long"))
-            .select("doc_id", "size", "source_size", "target", F.coalesce("rate", F.lit(0.0)).alias("rate"), "copies",
+            .select(*own, "size", "source_size", "target", F.coalesce("rate", F.lit(0.0)).alias("rate"), "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))

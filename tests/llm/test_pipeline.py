@@ -1,7 +1,12 @@
 """All stages on odd rows, and on columns that have the names the stages use themselves."""
 
+from collections import Counter
+
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
+
+from ordermill.llm.source_mix import mix_sources
 
 CLASHING = ["n_words", "kept", "base_failed", "symbols", "capitals", "hits", "items", "key", "_key", "_cuts", "group", "node", "class_id",
             "n_links", "size", "rate", "target", "origin", "part"]
@@ -55,8 +60,34 @@ def test_stages_keep_columns_and_clean_documents(spark, folder):
     assert kept["personal_data"] == texts | {6: sentence(5) + " write to [PERSONAL DATA] today"}
 
 
+def test_mix_returns_the_documents_it_takes(spark, folder):
+    at = folder(ROWS)
+    docs = spark.read.parquet(f"{at}/documents.parquet")
+    out = dict(corpus_pipeline.STAGES)["mix"](spark, docs, at)
+    assert out.schema.names == docs.schema.names
+    taken = Counter()
+    for r in out.collect():
+        row = int(r.n_words.split("-")[0])
+        taken[row] += 1
+        assert (r.doc_id, r.source, r.text) == ROWS[row] and [r[c] for c in CLASHING] == [f"{row}-{c}" for c in CLASHING]
+    decided = mix_sources(docs, weights=[3, 1, 2]).groupBy("target", "size").agg(F.sum("copies")).collect()
+    sizes = Counter()
+    for row, n in taken.items():
+        sizes[len(ROWS[row][2].split())] += n
+    expected = Counter()
+    for _, size, n in decided:
+        expected[size] += n
+    assert sizes == +expected and 0 < min(taken.values()) < max(taken.values()) == 2 and len(taken) < len(ROWS) - 2
+
+
 def test_run(spark, folder):
-    assert {r.doc_id for r in corpus_pipeline.run(spark, folder(ROWS)).collect()} == {1, 2, 4, 5, 6, None}
+    got = Counter((r.doc_id, r.text) for r in corpus_pipeline.run(spark, folder(ROWS)).collect())
+    # Sources a, b, c and none hold 120, 80, 40 and 85 words; their targets are 178, 59, 80 and 170.
+    one_of_b = got.keys() & {(2, sentence(2)), (3, sentence(2)), (4, sentence(4))}
+    assert len(one_of_b) == 1
+    assert got == dict.fromkeys(one_of_b, 1) | {
+        (1, sentence(1)): 2, (6, sentence(6) + "  " + sentence(7)): 1, (None, sentence(8)): 2, (None, sentence(9)): 2,
+        (5, sentence(5) + " write to [PERSONAL DATA] today"): 2}
 
 
 def test_run_on_empty_table(spark, folder):
