@@ -31,6 +31,8 @@ CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # Strings of eight or more letters, digits, "_" and "-" with four digits.
 OTHER = r"(?<![A-Za-z0-9_-])(?=(?:[A-Za-z_-]*+[0-9]){4})[A-Za-z0-9_-]{8,}+"
+# Groups of digits, perhaps after capitals, with separators as in "(555) 555-0100" or "DE89 3704 0044".
+GROUPS = r"(?<![A-Za-z0-9_-])\(?[A-Z]{0,4}[0-9]++(?:(?:[ ./-]|\)[ -]?| ?\(| - )[A-Z]{0,4}[0-9]++)++"
 
 KINDS = ["email", "ip", "card", "phone", "id"]
 CONTEXT_CHARS = 60
@@ -41,7 +43,9 @@ def _valid(kind: Column, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     small = F.rlike(value, F.lit(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2}|)(?:\.|$)){4}$"))
     return (F.when(kind == "ip", small).when(kind == "card", F.call_function("luhn_check", digits))
-            .when(kind == "phone", F.length(digits).between(9, 15)).otherwise(True))
+            .when(kind == "phone", F.length(digits).between(9, 15))
+            # Without such a separator it is a single string, which OTHER finds.
+            .when(kind == "groups", F.rlike(value, F.lit("[ ()./]")) & (F.length(value) >= 8) & (F.length(digits) >= 4)).otherwise(True))
 
 
 def _matches(kind: str, pattern: str) -> Column:
@@ -49,14 +53,16 @@ def _matches(kind: str, pattern: str) -> Column:
     gaps = F.transform(F.split("text", pattern, -1), lambda gap: F.struct(
         F.length(gap).alias("before"), F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("context")))
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    return F.transform(found, lambda value, i: F.struct(
-        F.lit(kind).alias("kind"), i.alias("number"), F.get(gaps, i)["before"].alias("before"),
-        F.get(gaps, i)["context"].alias("context"), value.alias("value")))
+    # Paired at once: looking up a gap for each match would split the text anew each time.  The last gap has no match.
+    pairs = F.filter(F.zip_with(found, gaps, lambda value, gap: F.struct(
+        gap["before"].alias("before"), gap["context"].alias("context"), value.alias("value"))), lambda pair: pair["value"].isNotNull())
+    return F.transform(pairs, lambda pair, i: F.struct(
+        F.lit(kind).alias("kind"), i.alias("number"), pair["before"].alias("before"), pair["context"].alias("context"), pair["value"].alias("value")))
 
 
 def _strings(docs: DataFrame) -> DataFrame:
     """Every string of a known form, and every other that looks like an identifier, with its place."""
-    patterns = dict(zip(KINDS, [EMAIL, IP, CARD, PHONE, OTHER], strict=True))
+    patterns = dict(zip(KINDS, [EMAIL, IP, CARD, PHONE, OTHER], strict=True)) | {"groups": GROUPS}
     marked = docs.where(F.rlike("text", F.lit("[0-9@]")))
     found = marked.select("key", F.explode(F.array(*(_matches(k, p) for k, p in patterns.items()))).alias("found"))
     found = found.select("key", F.inline("found")).distinct()  # a repeated row adds nothing
@@ -65,6 +71,7 @@ def _strings(docs: DataFrame) -> DataFrame:
     word = F.lower(F.regexp_extract("context", r"(\S*)\s*$", 1))
     placed = found.select("key", "kind", (end - F.length("value")).alias("start"), end.alias("end"), "value", word.alias("word"))
     placed = placed.where(_valid(F.col("kind"), F.col("value")))
+    placed = placed.withColumn("kind", F.when(F.col("kind") == "groups", "id").otherwise(F.col("kind")))
     # What a known form covers isn't another identifier.
     in_text = Window.partitionBy("key").orderBy("start", F.desc("end"))
     known = F.col("kind") != "id"

@@ -55,6 +55,13 @@ def test_context_finds_other_identifiers(texts):
     assert out[25] == "id:16:27" and out[26] == "id:4:15" and out[0] == "email:16:33" and out[20] == ""
 
 
+def test_context_finds_numbers_in_groups(texts):
+    rows = [f"Phone: +1 555 555 01{i}" for i in range(10, 40)]
+    rows += ["Phone: (555) 555-0100 or later", "Phone: 555 555 0100", "ask 555 555 0100 again", "Phone: DE89 3704 0044", "pages 555 555 0111"]
+    out = {r.doc_id: r.spans for r in span_digest(texts(rows)).collect()}
+    assert [out[i] for i in range(30, 35)] == ["id:7:21", "id:7:19", "id:4:16", "id:7:21", ""]
+
+
 def test_redaction(texts):
     rows = ["Ping 10.0.0.1, mail é@x ann@example.org.", "+1 555 555 0100", "plain", None]
     docs = texts([*rows, rows[0]], key=list("abcde")).withColumn("cuts", F.lit(1))
