@@ -14,8 +14,9 @@ from ordermill.llm.quality_rules import judge_by_host, measure
 from ordermill.llm.repeated_passages import remove_repeated_passages
 from ordermill.llm.similar_texts import join_similar_texts
 from ordermill.llm.source_mix import mix_sources
+from ordermill.llm.token_files import read_token_files, write_token_files
 from ordermill.llm.token_prefixes import count_prefix_tokens
-from ordermill.sources.store import materialize
+from ordermill.sources.store import materialize, work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +84,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of five-word sequences have a similarity of 0.8 or more."""
     return join_similar_texts(table(spark, folder, "documents"), n=5, similarity=0.8)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to packed files; place, size and checksum of each document as read back."""
+    files = work_dir(spark, "token-files")
+    write_token_files(table(spark, folder, "documents"), files, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
