@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 
 from ordermill.llm import textblocks as tb
 from ordermill.llm.columns import put_back, set_aside
+from ordermill.operators.joins import sized
+from ordermill.sources.store import materialize
 
 WINDOW = 8
 
@@ -138,10 +140,11 @@ def judge_by_host(measured: DataFrame, host: str, min_words: int = 20, max_repea
     twice, once for the hosts' records.  Documents without a host form one host.
     """
     hosted = measured.withColumns({f"_{s}": F.expr(f"n_words > 0 AND {c}").cast("int") for s, c in SIGNS.items()})
-    hosts = hosted.groupBy(F.col(host).alias("_host")).agg(F.count("*").alias("n_docs"), *(F.sum(f"_{s}").alias(s) for s in SIGNS))
+    hosts = materialize(hosted.groupBy(F.col(host).alias("_host")).agg(
+        F.count("*").alias("n_docs"), *(F.sum(f"_{s}").alias(s) for s in SIGNS)), "hosts")
     prior = _prior(hosts)
     record = hosts.select("_host", *(((F.col(s) + prior[s][0]) / (F.col("n_docs") + sum(prior[s]))).alias(f"_{s}_rate") for s in SIGNS))
-    judged = hosted.join(record, F.col(host).eqNullSafe(F.col("_host")), "left")
+    judged = hosted.join(sized(record), F.col(host).eqNullSafe(F.col("_host")), "left")
     base = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_pct} * n_words")
     rejected = F.greatest(*(F.when(F.col(f"_{s}_rate") >= usual, F.col(f"_{s}")).otherwise(0) for s in SIGNS)) > 0
     return (judged.withColumn("base_failed", base).withColumn("kept", ~F.col("base_failed") & ~rejected)
