@@ -34,6 +34,8 @@ OTHER = r"(?<![A-Za-z0-9_-])(?=(?:[A-Za-z_-]*+[0-9]){4})[A-Za-z0-9_-]{8,}+"
 # Groups of digits, perhaps after capitals, with separators as in "(555) 555-0100" or "DE89 3704 0044".
 GROUPS = r"(?<![A-Za-z0-9_-])\(?[A-Z]{0,4}[0-9]++(?:(?:[ ./-]|\)[ -]?| ?\(| - )[A-Z]{0,4}[0-9]++)++"
 
+MARKS = "[0-9@]"  # every match of the above holds one of these
+
 KINDS = ["email", "ip", "card", "phone", "id"]
 CONTEXT_CHARS = 60
 
@@ -63,7 +65,7 @@ def _matches(kind: str, pattern: str) -> Column:
 def _strings(docs: DataFrame) -> DataFrame:
     """Every string of a known form, and every other that looks like an identifier, with its place."""
     patterns = dict(zip(KINDS, [EMAIL, IP, CARD, PHONE, OTHER], strict=True)) | {"groups": GROUPS}
-    marked = docs.where(F.rlike("text", F.lit("[0-9@]")))
+    marked = docs.where(F.rlike("text", F.lit(MARKS)))
     found = marked.select("key", F.explode(F.array(*(_matches(k, p) for k, p in patterns.items()))).alias("found"))
     found = found.select("key", F.inline("found")).distinct()  # a repeated row adds nothing
     upto = Window.partitionBy("key", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
@@ -131,10 +133,12 @@ def redact(docs: DataFrame) -> DataFrame:
     kept = F.concat(F.substring(F.col("text"), F.lit(1), F.get("_cuts", F.lit(0))["start"].cast("int")),
                     F.array_join(F.transform("_cuts", lambda cut, i: F.concat(F.lit("[PERSONAL DATA]"), after(cut, i))), ""))
     needed = "doc_id", "text"
-    out = set_aside(docs, *needed).withColumn("_key", text_key()).join(
+    # Texts that can't hold any stay where they are.
+    rows, marked = set_aside(docs, *needed), F.coalesce(F.rlike("text", F.lit(MARKS)), F.lit(False))
+    out = rows.where(marked).withColumn("_key", text_key()).join(
         cuts.select(F.col("key").alias("_key"), F.col("cuts").alias("_cuts")), "_key", "left")
     text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(kept)
-    return put_back(out.withColumn("text", text), docs, *needed)
+    return put_back(out.withColumn("text", text).select(rows.columns).unionByName(rows.where(~marked)), docs, *needed)
 
 
 def span_digest(docs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.columns import put_back, set_aside
+from ordermill.operators.joins import sized
 from ordermill.sources.store import materialize
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -110,33 +111,65 @@ def mix_sources(docs: DataFrame, weights: list[float], source: str = "source", s
 
 
 def take_mix(docs: DataFrame, weights: list[float], source: str = "source", share: float = 1.5, most: int = 2) -> DataFrame:
-    """The mix itself: every document as often as mix_sources decides, with all its columns.
+    """The mix itself: documents with all their columns, as often as mix_sources would take their source and length.
 
-    Documents may share an id or have none; each row is decided on its own.
+    Documents may share an id or have none; each row is decided on its own.  The
+    rows draw lots.  Of one source and length, those up to a limit get one copy
+    more than the others, so only the limits are computed and joined, and the
+    documents stay where they are.
     """
     needed = "doc_id", "text", source
     # Stored, as the numbers of rows that are computed twice could differ.
-    rows = materialize(set_aside(docs, *needed).withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    decided = _decided(rows.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", source, "_row"), weights, source, share, most)
-    copies = decided.where("copies > 0").select("_row", F.sequence(F.lit(1).cast("long"), "copies").alias("_copies"))
-    taken = rows.join(copies.hint("shuffle_hash"), "_row").withColumn("_copy", F.explode("_copies"))
+    rows = materialize(_measured(set_aside(docs, *needed).withColumn("_row", F.monotonically_increasing_id()), source, "_origin", "_size"),
+                       "numbered-documents")
+    lots = rows.select(F.col("_origin").alias("origin"), F.col("_size").alias("size"), F.xxhash64("_row").alias("lot"))
+    copies = _planned(lots, weights, share, most)[1]
+    limits = materialize(_limits(lots, copies).select(*(F.col(c).alias(f"_{c}") for c in ("origin", "size", "each", "limit"))), "mix-limits")
+    extra = F.coalesce(F.xxhash64("_row") <= F.col("_limit"), F.lit(False)).cast("long")
+    taken = rows.join(sized(limits), ["_origin", "_size"]).withColumn("_copies", F.col("_each") + extra)
+    taken = taken.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
     return put_back(taken, docs, *needed)
 
 
+def _limits(lots: DataFrame, copies: DataFrame) -> DataFrame:
+    """For each origin and size: the copies that each document gets, and the highest lot that gets one more, if any."""
+    group = ["origin", "size"]
+    shares = materialize(copies.select(*group, F.floor(F.col("copies") / F.col("n")).alias("each"), (F.col("copies") % F.col("n")).alias("more"),
+                                       F.ceil(F.col("n") / DOCS_PER_TASK).alias("parts")), "mix-shares")
+    # Large groups are cut into ranges of lots, of which only the one with the limit is sorted.
+    part = F.floor((F.col("lot") / 2.0**64 + 0.5) * F.col("parts"))
+    drawn = lots.join(sized(shares.where("more > 0")), group).withColumn("part", part)
+    upto = F.sum("in_part").over(Window.partitionBy(*group).orderBy("part"))
+    parts = drawn.groupBy(*group, "part", "more").agg(F.count("*").alias("in_part")).withColumn("upto", upto)
+    wanted = parts.where("more > upto - in_part AND more <= upto").select(*group, "part", (F.col("more") - F.col("upto") + F.col("in_part")).alias("rank"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("lot"))
+    limits = drawn.join(sized(materialize(wanted, "mix-limits")), [*group, "part"]).withColumn("place", place).where("place = rank")
+    return shares.join(limits.select(*group, F.col("lot").alias("limit")), group, "left")
+
+
+def _measured(docs: DataFrame, source: str, origin: str, size: str) -> DataFrame:
+    """Add a name for the source that is never null and sorts like it, null last, and the number of words."""
+    return docs.withColumns({origin: F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1")),
+                             size: F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")})
+
+
+def _planned(docs: DataFrame, weights: list[float], share: float, most: int) -> tuple[DataFrame, DataFrame]:
+    """The sources with their targets, and the copies of each origin and size, from documents with these two columns."""
+    sources = share_out(docs.groupBy("origin").agg(F.sum("size").alias("source_size")), weights, share, most)
+    sources = materialize(sources, "source-targets")
+    lengths = docs.where("size > 0").groupBy("origin", "size").agg(F.count("*").alias("n")).join(sources, "origin")
+    return sources, materialize(_whole_copies(_rates(lengths, float(most)), most), "copies")
+
+
 def _decided(docs: DataFrame, weights: list[float], source: str, share: float, most: int) -> DataFrame:
     """What mix_sources returns, with all columns of `docs` but text and source."""
     own = [c for c in docs.columns if c not in ("text", source)]
-    sized = materialize(docs.select(
-        *own, F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1")).alias("origin"),
-        F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size")), "sizes")
-    sources = share_out(sized.groupBy("origin").agg(F.sum("size").alias("source_size")), weights, share, most)
-    sources = materialize(sources, "source-targets")
-    lengths = sized.where("size > 0").groupBy("origin", "size").agg(F.count("*").alias("n")).join(sources, "origin")
-    copies = materialize(_whole_copies(_rates(lengths, float(most)), most), "copies")
+    measured = materialize(_measured(docs, source, "origin", "size").select(*own, "origin", "size"), "sizes")
+    sources, copies = _planned(measured, weights, share, most)
 
     # Documents of one source and length share its copies by their place in a fixed order.  Large groups are split.
     part = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.floor(F.col("n") / DOCS_PER_TASK)))
-    placed = sized.join(copies, ["origin", "size"], "left").withColumn("part", F.coalesce(part, F.lit(0)))
+    placed = measured.join(copies, ["origin", "size"], "left").withColumn("part", F.coalesce(part, F.lit(0)))
     before = F.sum("in_part").over(Window.partitionBy("origin", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = (copies.where(F.col("n") >= 2 * DOCS_PER_TASK).select("origin", "size").join(placed, ["origin", "size"])
              .groupBy("origin", "size", "part").agg(F.count("*").alias("in_part"))

@@ -59,3 +59,16 @@ def test_odd_tables(texts):
     assert sorted((r.doc_id, r.taken) for r in sm.mix_sources(docs, [3, 1, 2]).collect()) == [(0, 2), (1, 0), (2, 0)]
     twice = sm.mix_sources(docs.unionByName(docs), [3, 1, 2]).collect()
     assert len(twice) == 6 and sum(r.taken for r in twice) == 6
+
+
+@pytest.mark.parametrize("per_task", [50_000, 7])
+def test_taken_rows_equal_the_plan(texts, monkeypatch, per_task):
+    monkeypatch.setattr(sm, "DOCS_PER_TASK", per_task)
+    lengths = [1 + i % 4 for i in range(400)]
+    docs = texts([" ".join(["w"] * n) for n in lengths], source=["a" if i % 3 else "b" for i in range(400)]).withColumn("doc_id", F.lit(1))
+    count = lambda rows: {(r[0], r[1]): r[2] for r in rows.collect() if r[2]}
+    planned = count(sm.mix_sources(docs, [1, 3]).groupBy("source_size", "size").agg(F.sum("copies")))
+    taken = sm.take_mix(docs, [1, 3])
+    size_of = {r[0]: r[1] for r in docs.groupBy("source").agg(F.sum(F.size(F.split("text", " ")))).collect()}
+    got = count(taken.groupBy("source", F.size(F.split("text", " "))).count())
+    assert {(size_of[s], n): c for (s, n), c in got.items()} == planned
