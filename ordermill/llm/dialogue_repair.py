@@ -30,12 +30,13 @@ from pyspark.sql import functions as F
 from ordermill.sources.store import materialize
 
 KEEP, RENAME, DELETE, INSERT, BROKEN = 0, 1, 2, 5, 5   # costs
-BLOCK = 100           # messages that one search covers
+BLOCK = 12            # messages that one search covers
 CHUNK = 1 << 16       # messages whose symbols are joined at a time
 BLANKS = " \t\n\x0b\f\r"
 
 # States name the last role; "^" is the start.  A sound conversation ends in the start or with the assistant.
 NEXT = {("^", "s"): "s", ("^", "u"): "u", ("s", "u"): "u", ("u", "a"): "a", ("a", "u"): "u"}
+REACHED = {"^": "^sua", "s": "sua", "u": "ua", "a": "ua"}   # states that can follow each, by any edits
 ENDS = frozenset("^a")
 ROLES = {"u": "user", "a": "assistant"}
 
@@ -112,7 +113,7 @@ def repair(symbols: str) -> tuple[int, str]:
         best = {}
         for state in "^sua" if i else "^":
             found = [(way[0] + ahead[end], way[1], end) for end, goal in goals.items()
-                     if (way := cheapest_edits(block, state, goal, last)) is not None]
+                     if (last or end in REACHED[state]) and (way := cheapest_edits(block, state, goal, last)) is not None]
             if found:
                 best[state] = min(found)
         ways.append(best)
