@@ -20,8 +20,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +44,15 @@ MARK = b"ids1"
 CACHED_PIECES, CACHED_IDS = 400_000, 4_000_000
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "first": pa.int64()})
 
+BLOCK_BYTES = 1 << 20      # text that is encoded at a time
+WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
 # First bytes of characters that are not white space.  A lead byte that some white space shares is left out.
 SOLID = np.zeros(256, bool)
 SOLID[0x21:0x7F] = SOLID[0xC3:0xE0] = SOLID[0xE4:0xF5] = True
+VISIBLE, LETTER, SENTENCE_MARK = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
+VISIBLE[0x21:0x7F] = LETTER[65:91] = LETTER[97:123] = True
+SENTENCE_MARK[np.frombuffer(b".,;:!?", np.uint8)] = True
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -97,15 +106,42 @@ class TokenFile:
         return np.concatenate(parts)
 
 
+def _piece_bounds(data: np.ndarray) -> np.ndarray:
+    """Mark places where a byte-level tokenizer starts a new piece whatever stands around them.
+
+    These are the space before a word, a sentence mark after a letter, and both sides of a single line end.
+    """
+    cut = np.zeros(len(data) + 1, bool)
+    here, after = data[:-1], data[1:]
+    cut[:-2] |= (here == 32) & SOLID[after]
+    cut[1:-1] |= LETTER[here] & SENTENCE_MARK[after]
+    alone = (data[1:-1] == 10) & VISIBLE[data[:-2]] & VISIBLE[data[2:]]
+    cut[1:-2] |= alone
+    cut[2:-1] |= alone
+    return cut
+
+
+class _Numbers(dict):
+    """Numbers pieces from 1 on as they are asked for, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.new: list[bytes] = []
+
+    def __missing__(self, piece: bytes) -> int:
+        self[piece] = number = len(self) + 1
+        self.new.append(piece)
+        return number
+
+
 class _Encoder:
     """Encodes blocks of texts; remembers the ids of a bounded number of pieces.
 
-    A byte-level tokenizer treats what follows a space on its own, so texts are
-    cut there, and each different piece is encoded once.  Others get whole texts.
+    Texts for a byte-level tokenizer are cut where it would cut them, and each
+    different piece is encoded once.  Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_padding()
@@ -113,39 +149,45 @@ class _Encoder:
         self.end_id = end_id
         kind = json.loads(self.tokenizer.to_str())
         split = kind["pre_tokenizer"] or {}
+        # An added token matters if a cut could fall into it or if it takes the space around it.
+        added = [(t, np.frombuffer(t["content"].encode(), np.uint8)) for t in kind["added_tokens"]]
         self.in_pieces = (kind["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", False)
                           and not split["add_prefix_space"]
-                          and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in kind["added_tokens"]))
+                          and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or _piece_bounds(c).any() for t, c in added))
+        # A word of plain letters is one piece for sure, which saves the search for pieces and added tokens in it.
+        self.plain_words = self.in_pieces and not any(WORD.fullmatch(t["content"]) for t, _ in added)
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.numbers = _Numbers()
         self.ids, self.at = np.array([self.end_id], np.uint32), np.array([0, 1])  # piece 0 ends a document
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        if len(self.known) + len(new) > CACHED_PIECES or len(self.ids) > CACHED_IDS:
-            self._forget()
-            new = list(dict.fromkeys(pieces))
+    def _learn(self) -> None:
+        new, self.numbers.new = self.numbers.new, []
         for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)]
-            self.known.update(zip(part, range(len(self.at) - 1, len(self.at) - 1 + len(part)), strict=True))
+            pieces = [p.decode() for p in new[i : i + 10_000]]
+            plain = [self.plain_words and WORD.fullmatch(p) is not None for p in pieces]
+            words, others = (iter(tokenizer.encode_batch_fast([p for p, x in zip(pieces, plain) if x == kind], add_special_tokens=False))
+                             for tokenizer, kind in ((self.words, True), (self.tokenizer, False)))
+            coded = [next(words if x else others).ids for x in plain]
             sizes = np.fromiter(map(len, coded), np.int64, len(coded))
             self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, np.fromiter((x for ids in coded for x in ids), np.uint32, int(sizes.sum()))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum()))])
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, each text closed by the end id, and the number of ids of each text."""
-        cut = np.zeros(len(data) + 1, bool)
+        if len(self.numbers) > CACHED_PIECES or len(self.ids) > CACHED_IDS:
+            self._forget()
+        cut = _piece_bounds(data) if self.in_pieces and len(data) > 1 else np.zeros(len(data) + 1, bool)
         cut[bounds] = True
-        if self.in_pieces and len(data):
-            cut[:-2] |= (data[:-1] == 32) & SOLID[data[1:]]
         at = np.flatnonzero(cut)
+        hashes = tb.span_hashes(tb.prefix_hashes(data), at[:-1], at[1:])
+        _, one, same = np.unique(hashes, return_index=True, return_inverse=True)
         raw = data.tobytes()
-        pieces = [raw[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
-        self._learn(pieces)
-        numbers = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        numbers = np.fromiter((self.numbers[raw[a:b]] for a, b in zip(at[one].tolist(), at[one + 1].tolist())), np.int64, len(one))[same]
+        self._learn()
         ends = np.searchsorted(at, bounds[1:])
         numbers = np.insert(numbers, ends, 0)
         sizes = self.at[numbers + 1] - self.at[numbers]
@@ -154,19 +196,25 @@ class _Encoder:
         return ids, np.diff(before[ends + np.arange(1, len(ends) + 1)], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, end_id: int) -> _Encoder:
+    """One encoder for all tasks of a Python worker, so that later tasks profit from what earlier ones encoded."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
+    return _Encoder(tokenizer_file, end_id)
+
+
 def _file_records(tokenizer_file: str, end_id: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Turn the documents of one partition into the records of one file."""
     def record(data: bytes) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["record"])
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        encoder = _Encoder(tokenizer_file, end_id)
+        encoder = _encoder(tokenizer_file, end_id)
         bits = max(1, max(encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length())
         open_ids, n_ids, lists, offsets = np.zeros(0, np.uint32), 0, [], [0]
         for batch in batches:
             doc_ids = batch.column(batch.schema.get_field_index("doc_id"))
-            for row, data, bounds in tb.blocks(batch.column(batch.schema.get_field_index("text"))):
+            for row, data, bounds in tb.blocks(batch.column(batch.schema.get_field_index("text")), BLOCK_BYTES):
                 ids, sizes = encoder.encode(data, bounds)
                 first = pa.array(n_ids + np.cumsum(sizes) - sizes, pa.int64())
                 lists.append(pa.RecordBatch.from_arrays([doc_ids.slice(row, len(sizes)), first], schema=DOCUMENTS))
