@@ -1,8 +1,8 @@
 """Operating the warehouse load: repeat checks, batch-by-batch loads, resumes,
 report refresh and catalog registration.
 
-A snapshot records which feed batches it holds, so a later run reads only the
-others.  feed_seq never falls from one batch to the next, so loading batches
+A snapshot records how far it has read each feed batch, so a later run reads
+only what has come since.  feed_seq never falls from one batch to the next, so loading batches
 one at a time stores the same rows as one whole load; only new lookup ids
 differ, because each batch numbers the names it is first to bring.
 """
@@ -13,7 +13,7 @@ import datetime
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.plans import insights as I
@@ -56,32 +56,51 @@ def read_attempts(store: WarehouseStore) -> DataFrame:
     return store.spark.read.schema(ATTEMPTS_SCHEMA).parquet(f"{store.root}/attempts")
 
 
+def unread_batches(feed: DataFrame, current: Warehouse | None) -> dict[int | None, Row]:
+    """Batches with rows that the warehouse hasn't read: their n_rows and last feed_seq, and since when rows are unread.
+
+    Rows usually come in order, so a batch has grown by those after the last
+    one read.  Where others have changed as well, all of the batch is unread.
+    """
+    held = [(b, *h) for b, h in (current.held if current is not None else {}).items()]
+    known = feed.sparkSession.createDataFrame(held, "batch_id long, held_rows long, held_last long")
+    state = feed.join(F.broadcast(known), "batch_id", "left").groupBy("batch_id", "held_rows").agg(
+        F.count("*").alias("n_rows"), F.max("feed_seq").alias("last"), F.max("held_last").alias("held_last"),
+        F.count_if(F.col("feed_seq") <= F.col("held_last")).alias("n_before"))
+    since = F.when(F.col("n_before") == F.col("held_rows"), F.col("held_last"))
+    unread = state.where("held_rows IS NULL OR n_rows <> held_rows OR n_before <> held_rows")
+    return {r.batch_id: r for r in unread.select("batch_id", "n_rows", "last", since.alias("since")).collect()}
+
+
+def load_unread(store: WarehouseStore, feed: DataFrame, dims, batches: list[Row]) -> Warehouse:
+    """Load the unread rows of the given batches in one commit."""
+    since = feed.sparkSession.createDataFrame([(b.batch_id, b.since) for b in batches], "_batch long, _since long")
+    rows = feed.join(F.broadcast(since), F.col("batch_id").eqNullSafe(F.col("_batch")))
+    rows = rows.where("_since IS NULL OR feed_seq > _since").drop("_batch", "_since")
+    return load_feed(store, rows, dims, batches={b.batch_id: (b.n_rows, b.last) for b in batches if b.batch_id is not None}).warehouse
+
+
 def load_new_batches(store: WarehouseStore, feed: DataFrame, dims) -> Warehouse:
-    """Load all batches the warehouse doesn't hold yet in one commit; without any, nothing changes."""
+    """Load all rows the warehouse hasn't read yet in one commit; without any, nothing changes."""
     current = store.open()
-    held = current.batches if current is not None else {}
-    fresh = [r.batch_id for r in feed.select("batch_id").distinct().collect() if r.batch_id not in held]
-    if current is not None and not fresh:
-        return current
-    rows = feed.where(~F.coalesce(F.col("batch_id").isin(list(held)), F.lit(False))) if held else feed
-    return load_feed(store, rows, dims, batches=[b for b in fresh if b is not None]).warehouse
+    unread = unread_batches(feed, current)
+    return current if current is not None and not unread else load_unread(store, feed, dims, list(unread.values()))
 
 
 def load_batches_in_order(store: WarehouseStore, feed: DataFrame, dims, batch_ids: list[int]) -> Warehouse:
     """Load the given feed batches one at a time, lowest first, each in its own atomic and logged commit.
 
-    Batches the warehouse holds already are not read again.
+    Rows the warehouse holds already are not read again.
     """
     current = store.open()
     if current is None and not batch_ids:
         return load_feed(store, feed.limit(0), dims).warehouse
-    for b in sorted(batch_ids):
-        if current is not None and b in current.batches:
-            continue
+    unread = unread_batches(feed, current)
+    for b in sorted(unread.keys() & set(batch_ids)):
         attempt = uuid.uuid4().hex
         log_attempt(store, attempt, b, "started")
         try:
-            current = load_feed(store, feed.where(F.col("batch_id") == F.lit(b)), dims, batches=[b]).warehouse
+            current = load_unread(store, feed, dims, [unread[b]])
         except Exception:
             log_attempt(store, attempt, b, "failed")
             raise
@@ -123,7 +142,8 @@ def resume_load(store: WarehouseStore, feed: DataFrame, dims, batch_log: DataFra
     ids = [r.batch_id for r in status]
     n_first = next((i for i, r in enumerate(status) if not r.done), len(ids))
     if store.open() is None and n_first:
-        load_feed(store, feed.where(F.col("batch_id").isin(ids[:n_first])), dims, batches=ids[:n_first])
+        unread = unread_batches(feed, None)
+        load_unread(store, feed, dims, [unread[b] for b in ids[:n_first]])
     added = load_batches_in_order(store, feed, dims, ids).batches
     return store.spark.createDataFrame(
         [(r.batch_id, r.prior_status, not r.done, r.rows_read, None if r.done else added[r.batch_id]) for r in status],

@@ -319,7 +319,7 @@ def changed_warehouse(spark, folder, change, purpose):
     start = fork(base, store)
     changed, report = change(start.core, change_requests(spark, folder))
     report = materialize(report, purpose)
-    return start, publish_changes(store, start, {t: df for t, df in changed.items() if df is not start.tables[t]}), report
+    return start, publish_changes(store, start, changed), report
 
 
 def _change_job(spark, folder, change, purpose):

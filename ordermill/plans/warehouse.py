@@ -2,7 +2,9 @@
 
 Layout under a warehouse root (any Hadoop-compatible path):
 
-    segments/<load id>/<table>/     Parquet rows one load added to one table
+    segments/<load id>/<table>/     Parquet rows one load added to one table;
+                                    tables with rows for each order have a folder
+                                    in there for each bucket of order ids
     manifests/<snapshot id>.json    the segment folders making up a snapshot
     _CURRENT                        id of the published snapshot
 
@@ -11,6 +13,9 @@ published snapshot, then writes a manifest and swaps ``_CURRENT`` in one
 rename.  A run that fails before the swap leaves the published snapshot as it
 was; its segment folders are simply never referenced.  Readers open the
 snapshot ``_CURRENT`` names and see whole loads only.
+
+A manifest lists the buckets' folders one by one.  A change to some orders
+rewrites their buckets and keeps the folders of all others.
 """
 
 from __future__ import annotations
@@ -21,10 +26,11 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import normalize as N
+from ordermill.operators.changes import Changed
 from ordermill.operators.clean import Lookups, apply_spellings, candidate_rows, cleaning_counts
 from ordermill.operators.clean import first_row_per_key, fixed_spellings, reject_rows, spelling_map, stage_feed
 from ordermill.operators.integrity import new_key_conflicts, new_orphans
@@ -56,6 +62,9 @@ SIDE_SCHEMAS = {
 ALL_SCHEMAS = {**TABLE_SCHEMAS, **SIDE_SCHEMAS}
 # Tables with rows for each order.
 ORDER_TABLES = ["orders", "order_items", "deliveries", "feedback"]
+BUCKETED = [*ORDER_TABLES, ORDER_FACTS]
+MIN_BUCKETS = 16
+ROWS_PER_BUCKET = 2_000_000  # of the feed that the first load reads; later loads keep its buckets
 WRITERS = 4  # tables that a load writes at the same time
 
 # Key each table is appended by: a stored row with the same key always wins.
@@ -94,6 +103,15 @@ class Warehouse:
         """Feed batches the snapshot holds, with the orders each added (none where several were loaded at once)."""
         return {int(b): n for b, n in self.manifest.get("note", {}).get("batches", {}).items()}
 
+    @property
+    def held(self) -> dict[int, tuple[int, int]]:
+        """For each feed batch the snapshot holds: how many rows of it were read, and the last one's feed_seq."""
+        return {int(b): tuple(h) for b, h in self.manifest.get("note", {}).get("held", {}).items()}
+
+    @property
+    def buckets(self) -> int:
+        return self.manifest["note"]["buckets"]
+
     @property
     def has_facts(self) -> bool:
         """The snapshot maintains order_facts in step with orders, deliveries, routes and feedback."""
@@ -104,6 +122,21 @@ def empty_frame(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], ALL_SCHEMAS[table])
 
 
+def bucket_of(order_id: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
+
+
+def in_buckets(folders: list[str], buckets: set[int]) -> list[str]:
+    """Those of a table's folders that belong to the given buckets."""
+    return [f for f in folders if int(f.rsplit("=", 1)[1]) in buckets]
+
+
+def read_segments(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return empty_frame(spark, table)
+    return spark.read.schema(ALL_SCHEMAS[table]).parquet(*folders)
+
+
 class WarehouseStore:
     """Reads and publishes warehouse snapshots under one root folder."""
 
@@ -123,26 +156,25 @@ class WarehouseStore:
     def manifest(self, snapshot_id: str) -> dict:
         return json.loads(files.read_text(self.spark, self._path("manifests", f"{snapshot_id}.json")))
 
-    def read_table(self, table: str, segments: list[str]) -> DataFrame:
-        if not segments:
-            return empty_frame(self.spark, table)
-        return self.spark.read.schema(ALL_SCHEMAS[table]).parquet(*segments)
-
     def open(self, snapshot_id: str | None = None) -> Warehouse | None:
         snapshot_id = snapshot_id or self.current_id()
         if snapshot_id is None:
             return None
         m = self.manifest(snapshot_id)
-        tables = {t: self.read_table(t, m["tables"].get(t, [])) for t in ALL_SCHEMAS}
+        tables = {t: read_segments(self.spark, t, m["tables"].get(t, [])) for t in ALL_SCHEMAS}
         for t, segs in m["tables"].items():
             if t not in tables and segs:
                 tables[t] = self.spark.read.parquet(*segs)
         return Warehouse(tables, snapshot_id, m)
 
-    def write_segment(self, load_id: str, table: str, df: DataFrame) -> str:
+    def write_segment(self, load_id: str, table: str, df: DataFrame, buckets: int) -> list[str]:
+        """Write rows of one table and return their folders; rows of one bucket should lie together."""
         path = self._path("segments", load_id, table)
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        if table not in BUCKETED:
+            df.write.mode("errorifexists").parquet(path)
+            return [path]
+        df.withColumn("bucket", bucket_of(F.col("order_id"), buckets)).write.partitionBy("bucket").parquet(path)
+        return files.subfolders(self.spark, path)
 
     def publish(self, load_id: str, segments: dict[str, list[str]], base: Warehouse | None,
                 replaced: frozenset[str] = frozenset(), note: dict | None = None) -> str:
@@ -260,7 +292,7 @@ class LoadResult:
 
 
 def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, derived=None,
-              batches: list[int] | None = None) -> LoadResult:
+              batches: dict[int, tuple[int, int]] | None = None) -> LoadResult:
     """Load feed rows onto the published snapshot (or onto the lookup rows if there is none).
 
     Insert-only: stored rows, ids and spellings always win; a feed already
@@ -270,7 +302,8 @@ def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, derived=Non
     `derived(new_clean_rows, base)` may return further tables computed from the
     newly stored clean rows, as {name: (frame, replace)}; they are written and
     published in the same commit, so they can never drift from the tables.
-    `batches` names the feed batches the rows are, for the snapshot's record.
+    `batches` tells which feed batches the rows are from, for the snapshot's
+    record: how many rows each has by now, and the last one's feed_seq.
     """
     spark = store.spark
     base = store.open()
@@ -280,7 +313,8 @@ def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, derived=Non
 
     staged = stage_feed(feed)
     clean, spellings = clean_with_spellings(staged, lookups, known, old["orders"] if old else None)
-    clean = materialize(clean)
+    buckets = base.buckets if base is not None else max(MIN_BUCKETS, staged.count() // ROWS_PER_BUCKET)
+    clean = materialize(clean.repartition(bucket_of(F.col("order_id"), buckets)))
     built = build_tables(clean, lookups)
 
     # All orders left are new, so only the other tables are compared with stored rows.
@@ -303,14 +337,15 @@ def load_feed(store: WarehouseStore, feed: DataFrame, dims: Lookups, derived=Non
                 replaced.add(name)
 
     with ThreadPoolExecutor(WRITERS) as pool:
-        paths = dict(zip(new, pool.map(lambda t: store.write_segment(load_id, t, new[t]), new)))
-    new = {t: spark.read.schema(df.schema).parquet(paths[t]) for t, df in new.items()}
-    segments = {t: [path] for t, path in paths.items()}
-    audit_new_rows({t: new[t] for t in TABLE_NAMES}, {t: old[t] for t in TABLE_NAMES if t not in ORDER_TABLES} if old else None)
-    note = {"order_facts": facts_kept}
+        segments = dict(zip(new, pool.map(lambda t: store.write_segment(load_id, t, new[t], buckets), new)))
+    new = {t: read_segments(spark, t, segments[t]) for t in TABLE_NAMES}
+    audit_new_rows(new, {t: old[t] for t in TABLE_NAMES if t not in ORDER_TABLES} if old else None)
+    note = {"order_facts": facts_kept, "buckets": buckets}
     if batches:
         added = new["orders"].count() if len(batches) == 1 else None
-        note["batches"] = (base.batches if base is not None else {}) | dict.fromkeys(batches, added)
+        before = base.batches if base is not None else {}
+        note["batches"] = before | {b: None if added is None else added + (before.get(b) or 0) for b in batches}
+        note["held"] = (base.held if base is not None else {}) | batches
     snapshot_id = store.publish(load_id, segments, base, replaced=frozenset(replaced), note=note)
     return LoadResult(snapshot_id, store.open(snapshot_id))
 
@@ -334,23 +369,31 @@ def fork(base: Warehouse, store: WarehouseStore) -> Warehouse:
     return store.open(load_id)
 
 
-def publish_changes(store: WarehouseStore, base: Warehouse, changed: dict[str, DataFrame]) -> Warehouse:
-    """Write changed tables as new segments, audit keys on the result, and publish them in one commit."""
+def publish_changes(store: WarehouseStore, base: Warehouse, changed: Changed) -> Warehouse:
+    """Write what changed as new segments, audit keys on the result, and publish it in one commit.
+
+    Of the tables with rows for each order, only the buckets of touched orders are read and written.
+    """
     from ordermill.operators.integrity import check_foreign_keys, check_unique_keys
 
-    load_id = new_load_id()
-    segments, frames = {}, dict(base.core)
-    for t, df in changed.items():
-        path = store.write_segment(load_id, t, df)
-        segments[t] = [path]
-        frames[t] = store.spark.read.schema(ALL_SCHEMAS[t]).parquet(path)
-    facts_kept = base.has_facts
-    if facts_kept and set(changed) & {"orders", "deliveries", "feedback", "routes"}:
-        segments[ORDER_FACTS] = [store.write_segment(load_id, ORDER_FACTS, facts_from_tables(frames))]
-    dupes = check_unique_keys(frames).limit(5).collect()
-    orphan_rows = check_foreign_keys(frames).limit(5).collect()
+    spark, load_id, folders = store.spark, new_load_id(), {t: base.manifest["tables"][t] for t in ALL_SCHEMAS}
+    key = bucket_of(F.col("order_id"), base.buckets)
+    touched = {t: {r[0] for r in ids.select(key).distinct().collect()} for t, ids in changed.touched.items()}
+    part = changed.apply(base.core | {t: read_segments(spark, t, in_buckets(folders[t], touched.get(t, set()))) for t in ORDER_TABLES})
+    others = [t for t, df in changed.items() if t not in ORDER_TABLES and df is not base.tables[t]]
+    for t in [t for t in ORDER_TABLES if touched.get(t)] + others:
+        kept = [f for f in folders[t] if f not in in_buckets(folders[t], touched[t])] if t in ORDER_TABLES else []
+        rows = part[t].repartition(key) if t in ORDER_TABLES else part[t]
+        folders[t] = kept + store.write_segment(load_id, t, rows, base.buckets)
+    again = set().union(*touched.values())
+    near = {t: read_segments(spark, t, in_buckets(folders[t], again) if t in ORDER_TABLES else folders[t]) for t in TABLE_NAMES}
+    if base.has_facts and again:
+        kept = [f for f in folders[ORDER_FACTS] if f not in in_buckets(folders[ORDER_FACTS], again)]
+        facts = facts_from_tables(near).repartition(key)
+        folders[ORDER_FACTS] = kept + store.write_segment(load_id, ORDER_FACTS, facts, base.buckets)
+    # Equal keys share a bucket.  Parents that went may be missed by any order.
+    dupes = check_unique_keys(near).limit(5).collect()
+    orphan_rows = check_foreign_keys({t: read_segments(spark, t, folders[t]) for t in TABLE_NAMES} if others else near).limit(5).collect()
     if dupes or orphan_rows:
         raise IntegrityError(f"change refused: duplicate keys {dupes}, orphan foreign keys {orphan_rows}")
-    snapshot = store.publish(load_id, segments, base, replaced=frozenset(segments),
-                             note={"order_facts": facts_kept})
-    return store.open(snapshot)
+    return store.open(store.publish(load_id, folders, base, replaced=frozenset(folders)))

@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders directly under `path`, sorted by name."""
+    fs, p = _fs(spark, path)
+    return sorted(f"{path}/{s.getPath().getName()}" for s in fs.listStatus(p) if s.isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)

@@ -16,22 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; configured on the session only if unset."""
+    """The shared checkpoint folder the cluster names; chosen here only where it is unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    if not sc.master.split("[")[0] == "local":
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    local = tempfile.mkdtemp(prefix="ordermill-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return local
+    if not sc.getCheckpointDir():
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:

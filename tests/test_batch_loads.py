@@ -57,3 +57,19 @@ def test_resume_with_a_gap_in_the_log(spark, small_dir, store):
 def test_second_whole_load_adds_nothing(spark, small_dir):
     first = rows(run.load_warehouse(spark, small_dir))
     assert first == rows(run.load_warehouse(spark, small_dir)) == duck_rows(small_dir, S.TABLE_ROW_COUNTS_SQL)
+
+
+def test_rows_that_come_later_in_a_held_batch_are_loaded(spark, small_dir, store):
+    f, d = feed(spark, small_dir), dims(spark, small_dir)
+    half = f.where(F.col("feed_seq") <= f.approxQuantile("feed_seq", [0.5], 0)[0])
+    some = loads.load_new_batches(store, half, d)
+    whole = loads.load_new_batches(store, f, d)
+    assert 0 < some["orders"].count() < whole["orders"].count()
+    for table, build in (("orders", run.build_orders), ("feedback", run.build_feedback), ("order_items", run.build_order_items)):
+        assert rows(whole[table]) == rows(build(spark, small_dir))
+    assert loads.load_new_batches(store, f, d).snapshot_id == whole.snapshot_id
+    # A row that slips in among those read before is found too.
+    hole = f.where("feed_seq <> 5")
+    other = WarehouseStore(spark, tempfile.mkdtemp(prefix="batches-"))
+    loads.load_new_batches(other, hole, d)
+    assert [r.since for r in loads.unread_batches(f, other.open()).values()] == [None]
