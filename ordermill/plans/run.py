@@ -224,6 +224,10 @@ def delay_factor_ranking(spark, folder):
     return I.delay_factor_ranking(warehouse(spark, folder))
 
 
+def delay_joint_shares(spark, folder):
+    return I.delay_joint_shares(warehouse(spark, folder))
+
+
 def satisfaction_factor_ranking(spark, folder):
     return I.satisfaction_factor_ranking(warehouse(spark, folder))
 
@@ -250,6 +254,10 @@ def customer_history(spark, folder):
     return B.customer_history(materialize(clean_feed(spark, folder), "clean_feed"))
 
 
+def revenue_at_order_time(spark, folder):
+    return B.revenue_at_order_time(materialize(clean_feed(spark, folder), "clean_feed"), warehouse(spark, folder))
+
+
 def dishes_ordered_together(spark, folder):
     return dish_pairs(warehouse(spark, folder))
 
