@@ -64,16 +64,50 @@ def _accent_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+@functools.lru_cache(maxsize=1)
+def _case_tables() -> tuple[str, str, dict[str, str]]:
+    """Characters that case folding changes although lower-casing keeps them.
+
+    Built from the Unicode database by rule: first those with one letter in
+    their place, such as a final sigma or a long s, and the letters, then those
+    with several, such as a sharp s or a ligature.
+    """
+    one, several = {}, {}
+    for cp in range(0x80, 0x10000):
+        ch = chr(cp)
+        if not 0xD800 <= cp <= 0xDFFF and ch.lower() == ch != ch.casefold() and unicodedata.normalize("NFD", ch) == ch:
+            (one if len(ch.casefold()) == 1 else several)[ch] = ch.casefold()
+    return "".join(one), "".join(one.values()), several
+
+
+def _split_syllables(col: Column) -> Column:
+    """Write every composed Hangul syllable as its letters, which follow from its number."""
+    def letters(syllable: Column) -> Column:
+        number = F.ascii(syllable) - 0xAC00
+        letter = lambda first, place: F.decode(F.unhex(F.hex(first + F.floor(place))), "UTF-16BE")
+        last = F.when(number % 28 > 0, letter(F.lit(0x11A7), number % 28)).otherwise("")
+        return F.concat(letter(F.lit(0x1100), number / 588), letter(F.lit(0x1161), number % 588 / 28), last)
+
+    parts = F.transform(F.split(col, ""), lambda c: F.when(c.between("\uac00", "\ud7a3"), letters(c)).otherwise(c))
+    return F.array_join(parts, "")
+
+
 def fold_label(col: Column) -> Column:
-    """Fold key of a label: decompose, drop combining marks, lower-case.
+    """Fold key of a label: decompose, drop combining marks, fold case.
 
     Two spellings are the same label iff their fold keys are equal, e.g.
-    'Ölmstad', 'O\\u0308lmstad', 'olmstad' and 'OLMSTAD'.  Case is folded by
-    lower-casing, with a sharp s as 'ss' and one form of the Greek sigma.
+    'Ölmstad', 'O\u0308lmstad', 'olmstad' and 'OLMSTAD'.  Characters that turn
+    into several letters are rare, so only labels that hold one pay for them.
     """
     src, dst = _accent_table()
     no_marks = F.regexp_replace(F.translate(col, src, dst), r"\p{M}+", "")
-    return F.replace(F.translate(F.lower(no_marks), "ς", "σ"), F.lit("ß"), F.lit("ss"))
+    one, letter, several = _case_tables()
+    folded = F.translate(F.lower(no_marks), one, letter)
+    expanded = _split_syllables(folded)
+    for ch, letters in several.items():
+        expanded = F.replace(expanded, F.lit(ch), F.lit(letters))
+    # A capital sharp s is the only capital among them.
+    return F.when(F.rlike(col, F.lit(f"[\uac00-\ud7a3\u1e9e{''.join(several)}]")), expanded).otherwise(folded)
 
 
 def fold_python(text: str | None) -> str | None:
@@ -81,6 +115,4 @@ def fold_python(text: str | None) -> str | None:
     if text is None:
         return None
     nfd = unicodedata.normalize("NFD", text)
-    stripped = "".join(c for c in nfd if not unicodedata.category(c).startswith("M"))
-    return stripped.lower().replace("ς", "σ").replace("ß", "ss")
-
+    return "".join(c for c in nfd if not unicodedata.category(c).startswith("M")).casefold()
