@@ -22,6 +22,7 @@ from ordermill.plans import reports as R
 from ordermill.plans.change_feed import write_change_feed
 from ordermill.plans.dishes import dishes_ordered_together as dish_pairs
 from ordermill.plans.jobs import change_requests, dims, feed, home, load_batches, warehouse
+from ordermill.plans.order_index import OrderIndex, lookup_report
 from ordermill.plans.warehouse import (WarehouseStore, build_tables, clean_with_spellings, dims_as_lookups, fork,
                                        publish_changes, table_row_counts as count_rows)
 from ordermill.sources.feed import table_path
@@ -437,6 +438,13 @@ def refresh_reports(spark, folder):
     return L.refresh_reports(spark, warehouse(spark, folder), home(spark, folder, "reports"))
 
 
+def index_warehouse(spark, folder):
+    """Sort the orders for lookups, and tell how much four usual lookups read of them."""
+    w, index = warehouse(spark, folder), OrderIndex(spark, home(spark, folder, "order_index"))
+    index.refresh(w)
+    return lookup_report(w, index, LATE_MINUTES)
+
+
 def register_catalog(spark, folder):
     return L.register_catalog(spark, warehouse(spark, folder))
 
