@@ -37,14 +37,14 @@ from ordermill.operators.joins import sized
 from ordermill.sources.store import materialize
 
 BLOCK_IDS = 1 << 16
-FILE_BYTES = 128 << 20     # text that goes into one file
+FILE_BYTES = 32 << 20      # text that goes into one file, which a reader holds whole
 TRAILER = "<4sIIQQQ"  # mark, bits of an id, number of the file, ids, blocks, bytes of the document list
 TRAILER_BYTES = struct.calcsize(TRAILER)
 MARK = b"ids1"
-CACHED_PIECES, CACHED_IDS = 400_000, 4_000_000
+CACHED_PIECES, CACHED_IDS = 200_000, 2_000_000
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "first": pa.int64()})
 
-BLOCK_BYTES = 1 << 20      # text that is encoded at a time
+BLOCK_BYTES = 1 << 19      # text that is encoded at a time
 WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 # First bytes of characters that are not white space.  A lead byte that some white space shares is left out.
@@ -266,6 +266,7 @@ def _sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, file, first and ids of all documents in the given files."""
+    _encoder.cache_clear()  # this worker may have written files before
     for batch in batches:
         for content in batch.column(0):
             file = TokenFile(np.frombuffer(content.as_buffer(), np.uint8))
