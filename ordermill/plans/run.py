@@ -15,6 +15,7 @@ from ordermill.operators import integrity as K
 from ordermill.operators import sketches as S
 from ordermill.plans import audits as A
 from ordermill.plans import customers as B
+from ordermill.plans import fleet as G
 from ordermill.plans import insights as I
 from ordermill.plans import loads as L
 from ordermill.plans import models as M
@@ -23,6 +24,7 @@ from ordermill.plans.change_feed import write_change_feed
 from ordermill.plans.dishes import dishes_ordered_together as dish_pairs
 from ordermill.plans.jobs import change_requests, dims, feed, home, load_batches, warehouse
 from ordermill.plans.order_index import OrderIndex, lookup_report
+from ordermill.plans.report_updates import ReportUpdates
 from ordermill.plans.warehouse import (WarehouseStore, build_tables, clean_with_spellings, dims_as_lookups, fork,
                                        publish_changes, table_row_counts as count_rows)
 from ordermill.sources.feed import table_path
@@ -34,6 +36,7 @@ BUSIEST_RESTAURANT = 17
 LATE_MINUTES = 15
 LATE_LIMIT = 100
 RETURN_DAYS = 30
+LONGEST_DELIVERY_HOURS = 4
 SAMPLE_CUSTOMER = "CUST000000002"
 TOP_ITEMS = 10
 
@@ -259,6 +262,18 @@ def revenue_at_order_time(spark, folder):
     return B.revenue_at_order_time(materialize(clean_feed(spark, folder), "clean_feed"), warehouse(spark, folder))
 
 
+def loyalty_join_effect(spark, folder):
+    return B.loyalty_join_effect(materialize(clean_feed(spark, folder), "clean_feed"))
+
+
+def fleet_peaks(spark, folder):
+    return G.fleet_peaks(warehouse(spark, folder), LONGEST_DELIVERY_HOURS)
+
+
+def efficiency_pair_accuracy(spark, folder):
+    return G.efficiency_pair_accuracy(warehouse(spark, folder))
+
+
 def dishes_ordered_together(spark, folder):
     return dish_pairs(warehouse(spark, folder))
 
@@ -438,6 +453,17 @@ def refresh_reports(spark, folder):
     return L.refresh_reports(spark, warehouse(spark, folder), home(spark, folder, "reports"))
 
 
+def update_reports(spark, folder):
+    """Load the batches that are new, bring the reports up to date after each, and tell what each batch changed."""
+    rows = feed(spark, folder)
+    ids = [r.batch_id for r in rows.select("batch_id").distinct().collect()]
+    store = WarehouseStore(spark, home(spark, folder, "update_reports"))
+    L.load_batches_in_order(store, rows, dims(spark, folder), ids)
+    updates = ReportUpdates(store, f"{store.root}/reports")
+    updates.catch_up()
+    return updates.changes()
+
+
 def index_warehouse(spark, folder):
     """Sort the orders for lookups, and tell how much four usual lookups read of them."""
     w, index = warehouse(spark, folder), OrderIndex(spark, home(spark, folder, "order_index"))
