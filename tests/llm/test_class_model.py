@@ -52,9 +52,8 @@ def test_probabilities_sum_to_one(two_tongues):
     model = cm.train(two_tongues[1].where("NOT held_out"))
     m = model.lookup
     share = np.zeros(cm.CLASSES + 1)
-    unit = np.where(m.units >= 0, m.units, 0)
-    assert (m.units >= 0).all()
-    np.add.at(share, m.class_of[unit], (m.counts + 1) / 10 ** m.log_size[m.class_of[unit]])
+    for _, n, own in model.vocabulary.collect():
+        share[own] += (n + 1) / 10 ** m.log_size[own]
     share += 1 / 10 ** m.log_size
     assert np.allclose(share, 1)
     assert np.allclose((10 ** m.log_step).sum(1), 1)
