@@ -15,6 +15,7 @@ from ordermill.sources.store import materialize
 
 MARKS = r"^(?:>[ \t]?)+"
 BLOCK = 256
+STRETCH = 4096
 
 
 def _same(text: Column) -> Column:
@@ -67,12 +68,29 @@ def _threads(messages: DataFrame) -> DataFrame:
     return runs.join(found, ["conv_id", "head"]).select("conv_id", "turn", "root", (F.col("steps") + F.col("depth")).alias("depth"))
 
 
+def _latest_writers(written: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For each quoted text, the latest earlier turn of the conversation that wrote it.
+
+    Texts such as "yes" may be written very often, so they are compared within
+    stretches of turns, and one row for each stretch tells what came before.
+    """
+    writer = F.when(F.col("conv_id").isNotNull(), F.col("turn"))
+    texts = written.select("conv_id", "turn", "same").distinct().withColumn("writer", writer).unionByName(quotes, allowMissingColumns=True)
+    texts = texts.withColumn("stretch", F.floor(F.col("turn") / STRETCH))
+    key = ["conv_id", "same", "stretch"]
+    earlier = Window.partitionBy(*key).orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("conv_id", "same").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = texts.groupBy(*key).agg(F.max("writer").alias("last")).withColumn("before", F.max("last").over(before))
+    found = texts.withColumn("near", F.max("writer").over(earlier)).where("message IS NOT NULL")
+    return found.join(stretches.where("before IS NOT NULL"), key, "left").withColumn("origin", F.coalesce("near", "before"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Order the messages of every conversation by who answers whom, without quotes.
 
-    `messages` has conv_id, turn, role and text.  A passage belongs to the
-    earliest message of the conversation that wrote it; where a quote was cut,
-    its longest line decides.  A message answers the latest message it quotes
+    `messages` has conv_id, turn, role and text.  A quoted passage belongs
+    to the latest earlier message of the conversation that wrote it; where a
+    quote was cut, its longest line decides.  A message answers the latest message it quotes
     at the lowest level.  Returns one row per message: conv_id, root_turn (the
     first message of its thread), depth, turn, reply_to, role, text, n_quotes
     and n_linked.  Sorting by conv_id, root_turn, turn gives the conversations.
@@ -84,13 +102,12 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     passages = materialize(_passages(messages), "passages")
     written = passages.where("level = 0")
     lines = written.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("text"))
-    origins = (written.select("conv_id", "turn", "text").unionByName(lines).groupBy("conv_id", _same(F.col("text")).alias("same"))
-               .agg(F.min("turn").alias("origin")))
-    quotes = passages.where("level > 0").withColumns({"same": _same(F.col("text")), "same_line": _same(F.col("longest"))})
-    by_line = origins.select("conv_id", F.col("same").alias("same_line"), F.col("origin").alias("line_origin"))
-    found = quotes.join(origins, ["conv_id", "same"], "left").join(by_line, ["conv_id", "same_line"], "left")
-    earlier = lambda c: F.when(F.col(c) < F.col("turn"), F.col(c))
-    found = found.withColumn("origin", F.coalesce(earlier("origin"), earlier("line_origin")))
+    written = written.select("conv_id", "turn", "text").unionByName(lines).withColumn("same", _same(F.col("text")))
+    hashed = lambda whole, text: F.struct(F.lit(whole).alias("whole"), _same(F.col(text)).alias("same"))
+    quotes = passages.where("level > 0").select("message", "passage", "level", "conv_id", "turn",
+                                                  F.inline(F.array(hashed(True, "text"), hashed(False, "longest"))))
+    origin = F.coalesce(F.max(F.when(F.col("whole"), F.col("origin"))), F.max("origin"))
+    found = _latest_writers(written, quotes).groupBy("message", "passage", "level").agg(origin.alias("origin"))
     best = F.max(F.when(F.col("origin").isNotNull(), F.struct(-F.col("level"), "origin")))
     replies = found.groupBy("message").agg(best.alias("best"), F.count("*").alias("n_quotes"), F.count("origin").alias("n_linked"))
     linked = materialize(messages.join(replies, "message", "left").select(

@@ -25,6 +25,17 @@ def test_threads(spark):
     assert (out[1, 2].n_quotes, out[1, 2].n_linked, out[1, 4].n_linked) == (2, 2, 0)
 
 
+def test_repeated_answers(spark, monkeypatch):
+    """A quote belongs to the latest earlier message with its text, also one many turns ago."""
+    said = ["Yes", "What?", "Yes", "> Yes\nAll right.", "> What?\nThat.", "> All right.\n>> Yes\nYes", "> yes\nFine."]
+    expected = [None, None, None, 2, 1, 3, 5]
+    for stretch in (4096, 2):
+        monkeypatch.setattr("ordermill.llm.quotations.STRETCH", stretch)
+        out = link_quotations(spark.createDataFrame([(c, i, "user", t) for c in (1, None) for i, t in enumerate(said)], SCHEMA)).collect()
+        assert {r.turn: r.reply_to for r in out if r.conv_id} == dict(enumerate(expected))
+        assert not any(r.reply_to for r in out if not r.conv_id) and len(out) == 2 * len(said)
+
+
 def test_long_thread_and_repeated_rows(spark):
     chain = [(7, i, "user", (f"> line {i - 1}\n" if i else "") + f"line {i}") for i in range(600)]  # spans several blocks of turns
     out = link_quotations(spark.createDataFrame(chain + chain[:5], SCHEMA)).collect()
