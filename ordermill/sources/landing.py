@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.schema import FEED_BUSINESS
 from ordermill.sources import files
+from ordermill.sources.csv_records import csv_records
 from ordermill.sources.feed import FEED_READ_SCHEMA, MissingColumnsError
 from ordermill.sources.store import materialize
 
@@ -17,16 +19,41 @@ from ordermill.sources.store import materialize
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    """The business columns of one file, found by name, with each record's place."""
+def _header(spark: SparkSession, path: str) -> list[str]:
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     missing = [c for c in FEED_BUSINESS if c not in header]
     if missing:
         raise MissingColumnsError(f"{path} lacks required columns: {', '.join(missing)}")
-    rows = spark.read.options(**CSV_OPTIONS).schema(", ".join(f"`{c}` string" for c in header)).csv(path)
-    # A file with line breaks in fields is one task, so these numbers rise by one from record to record.
-    return rows.select(F.monotonically_increasing_id().alias("record"),
-                       *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in FEED_BUSINESS])
+    return header
+
+
+def _text_schema(header: tuple[str, ...] | list[str]) -> str:
+    return ", ".join(f"`{c}` string" for c in header)
+
+
+def _read_whole(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """One file read by one task, so that the record numbers rise by one from record to record."""
+    rows = spark.read.options(**CSV_OPTIONS).schema(_text_schema(header)).csv(path)
+    return rows.select(F.monotonically_increasing_id().alias("record"), *FEED_BUSINESS)
+
+
+def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The business columns of all files, found by name, with each record's file and place.
+
+    Files are read in splits, but for those whose stray quotes only a parser
+    that starts at the top can place.
+    """
+    headers = [_header(spark, path) for path in paths]
+    records, unsound = csv_records(spark, paths)
+    parts = []
+    for header in dict.fromkeys(tuple(h) for i, h in enumerate(headers) if i not in unsound):
+        same = [i for i, h in enumerate(headers) if tuple(h) == header]
+        fields = F.from_csv("text", F.lit(_text_schema(header)), {"escape": '"', "multiLine": "true"})
+        parts.append(records.where(F.col("file").isin(same) & (F.col("record") > 0)).select("file", "record", fields.alias("f"))
+                     .select("file", "record", *[F.col("f")[c].alias(c) for c in FEED_BUSINESS]))
+    parts += [_read_whole(spark, paths[i], headers[i]).select(F.lit(i).alias("file"), "*") for i in sorted(unsound)]
+    return reduce(DataFrame.unionByName, parts).select(
+        "file", "record", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in FEED_BUSINESS])
 
 
 def land_csv_files(spark: SparkSession, paths: list[str], feed_path: str) -> DataFrame:
@@ -44,14 +71,11 @@ def land_csv_files(spark: SparkSession, paths: list[str], feed_path: str) -> Dat
         next_seq, next_batch = last[0] + 1, last[1] + 1
     new = [p for p in dict.fromkeys(paths) if p not in landed]
     if new:
-        rows = None
-        for i, path in enumerate(new):
-            file = _read(spark, path).select(F.lit(i).alias("file"), F.lit(path).alias("landed_from"), "*")
-            rows = file if rows is None else rows.unionByName(file)
-        rows = materialize(rows, "landing")
+        rows = materialize(_read(spark, new), "landing")
         sizes = {r.file: (r.n, r.first) for r in rows.groupBy("file").agg(F.count("*").alias("n"), F.min("record").alias("first")).collect()}
         starts = accumulate([sizes.get(i, (0, 0))[0] for i in range(len(new))], initial=next_seq)
-        shifts = spark.createDataFrame([(i, s - sizes.get(i, (0, 0))[1]) for i, s in zip(range(len(new)), starts)], "file int, shift bigint")
+        shifts = spark.createDataFrame([(i, new[i], s - sizes.get(i, (0, 0))[1]) for i, s in zip(range(len(new)), starts)],
+                                       "file int, landed_from string, shift bigint")
         rows.join(F.broadcast(shifts), "file").select(
             (F.col("record") + F.col("shift")).alias("feed_seq"), (F.col("file") + next_batch).cast("bigint").alias("batch_id"),
             F.lit(datetime.datetime.now()).cast("timestamp_ntz").alias("received_at"), *FEED_BUSINESS, "landed_from",

@@ -35,3 +35,35 @@ def test_missing_column_fails(spark, tmp_path):
     short = write_csv(tmp_path / "short.csv", FEED_BUSINESS[:-1], [{"order_id": "1"}])
     with pytest.raises(MissingColumnsError):
         land_csv_files(spark, [short], str(tmp_path / "feed.parquet"))
+
+
+def land_in_splits(spark, path, feed_path, size):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    try:
+        land_csv_files(spark, [path], feed_path)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    return [(r.feed_seq, r.order_id, r.food_item) for r in sorted(spark.read.parquet(feed_path).collect(), key=lambda r: r.feed_seq)]
+
+
+def test_splits_inside_fields_keep_records_whole(spark, tmp_path):
+    # Made-up dishes: line breaks of both kinds, doubled quotes at line ends, lines that look like records, empty lines.
+    dishes = [DISH, "a\r\nb", 'he said ""\n"",x\n', "1,2,3\n4,5,6\n" * 40, "\n\n\n", "plain", None, '"', ",", '"\n"']
+    records = [{"order_id": str(i), "food_item": dishes[i % len(dishes)]} for i in range(60)]
+    path = write_csv(tmp_path / "split.csv", FEED_BUSINESS, records)
+    for size in (97, 1000):
+        got = land_in_splits(spark, path, str(tmp_path / f"feed{size}.parquet"), size)
+        assert got == [(i, r["order_id"], r["food_item"]) for i, r in enumerate(records)]
+
+
+def test_stray_quotes_and_empty_lines(spark, tmp_path):
+    """A quote in an unquoted field doesn't open one, and records after it stay apart."""
+    at = FEED_BUSINESS.index("food_item")
+    line = lambda key, dish: ",".join(key if i == 0 else dish if i == at else "" for i in range(len(FEED_BUSINESS)))
+    header = ",".join(FEED_BUSINESS)
+    assert FEED_BUSINESS[0] == "order_id"
+    for name, dish in (("stray", '5" pie'), ("sound", "pie")):
+        path = tmp_path / f"{name}.csv"
+        path.write_text("\r\n".join([header, line("1", dish), "", line("2", "tea"), line("3", dish), ""]), encoding="utf-8", newline="")
+        got = land_in_splits(spark, str(path), str(tmp_path / f"{name}.parquet"), 50)
+        assert got == [(0, "1", dish), (1, "2", "tea"), (2, "3", dish)]
