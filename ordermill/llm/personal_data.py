@@ -86,15 +86,15 @@ def _strings(docs: DataFrame) -> DataFrame:
 def trusted_strings(strings: DataFrame, rounds: int = 3, seeds: int = 3, least: float = 0.8) -> DataFrame:
     """Values of kind "id" that follow words which mostly precede known personal data.
 
-    A word needs `seeds` different known strings and a score of `least`: the
-    mean score of its instances, with one unknown added.  An instance has the
-    score of its best word.
+    A word needs `seeds` different strings that are known, or trusted by an
+    earlier round, and a score of `least`: the mean score of its instances,
+    with one unknown added.  An instance has the score of its best word.
     """
     edges = materialize(strings.where("word <> ''").groupBy("word", "value").agg(F.max((F.col("kind") != "id").cast("double")).alias("seed")),
                         "pattern-instances")
     scored = edges.withColumn("score", F.col("seed"))
     for _ in range(rounds):
-        words = scored.groupBy("word").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"), F.sum("seed").alias("known"))
+        words = scored.groupBy("word").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"), F.count_if(F.col("score") > 0).alias("known"))
         words = words.where(F.col("known") >= seeds)
         best = edges.join(words, "word").groupBy("value").agg(F.max("trust").alias("best"))
         scored = materialize(edges.join(best, "value", "left").withColumn(

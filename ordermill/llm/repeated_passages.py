@@ -11,12 +11,13 @@ chosen by content does the same work on far fewer rows:
 2. Name: the block at a sampled position is named by its hash.  A window can
    only repeat if the name of its sample does.
 3. Recurse: where all windows of a sample have the same surroundings elsewhere,
-   they are settled at once.  The others are named by their own full hash.
-4. Compare: equal names mark both windows; the union of marked windows goes.
+   they are settled at once.  The others are named in short pieces by the bytes
+   that all windows of a piece share, which is nearly all of them.
+4. Compare: equal full hashes mark both windows; the union of marked windows goes.
 
 Steps 2 to 4 are shuffles on names.  Tasks fold their rows in chunks and keep
-one row per name, so a passage that a third of all documents share needs no
-more memory than any other.
+one row per name, before the first shuffle as well as after it.  So a line that
+stands in every document sends a few rows from each task instead of all.
 """
 
 from __future__ import annotations
@@ -34,15 +35,18 @@ from ordermill.llm import textblocks as tb
 from ordermill.sources.store import materialize
 
 FOLD_ROWS = 1 << 21
+EARLY_ROWS = 1 << 18
+RUN = ["name", "around", "row_key", "first", "last", "lead"]  # lead: from the first start to the sampled position
+PIECES = 12  # a piece has a twelfth as many windows as a window has bytes
 
 
 def _sample_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of window starts that share a sampled position: (name, hash of surroundings, first, last start)."""
+    """Runs of window starts that share a sampled position: (name, hash of surroundings, first, last start, position)."""
     width = max(1, length // 3)
     reach = length - width + 1
     if len(data) < length:
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none.astype(np.uint64), none, none
+        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
     sums = tb.prefix_hashes(data)
     at = np.arange(len(data) - width + 1)
     names = tb.span_hashes(sums, at, at + width)
@@ -61,13 +65,13 @@ def _sample_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[
     starts = np.flatnonzero(np.cumsum(crosses)[:n] == 0)
     if not len(starts):
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none.astype(np.uint64), none, none
+        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
     sample = sample[starts]
     opens = np.flatnonzero(np.r_[True, (sample[1:] != sample[:-1]) | (starts[1:] != starts[:-1] + 1)])
     first, last = starts[opens], starts[np.r_[opens[1:], len(starts)] - 1]
     sample = sample[opens]
     around = tb.span_hashes(sums, first, last + length) ^ tb.mix((sample - first).astype(np.uint64))
-    return names[sample], around, first, last
+    return names[sample], around, first, last, sample
 
 
 def _sampled_rows(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -75,13 +79,13 @@ def _sampled_rows(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             for row, data, bounds in tb.blocks(batch.column(1)):
-                name, around, first, last = _sample_windows(data, bounds, length)
+                name, around, first, last, sample = _sample_windows(data, bounds, length)
                 text = np.searchsorted(bounds, first, "right") - 1
                 base = bounds[text]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(name.view(np.int64)), pa.array(around.view(np.int64)), pa.array(keys[row + text]),
-                     pa.array((first - base).astype(np.int32)), pa.array((last - base).astype(np.int32))],
-                    names=["name", "around", "row_key", "first", "last"])
+                     pa.array((first - base).astype(np.int32)), pa.array((last - base).astype(np.int32)),
+                     pa.array((sample - first).astype(np.int32))], names=RUN)
     return rows
 
 
@@ -100,34 +104,61 @@ def _fold(name: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return repeated, closer, keep
 
 
-def _folded(columns: list[str], judge: Callable[[pa.Table], tuple[pa.Table, pa.Table]]):
-    """Apply `judge` to chunks of a partition; it returns the rows to emit and those that later chunks must meet."""
+def _judge_runs(runs: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Runs that repeat or need a closer look, and one run of each name for others to meet."""
+    repeated, closer, keep = _fold(runs["name"].to_numpy(), runs["around"].to_numpy())
+    told = pa.array(repeated | closer)
+    out = runs.select(["row_key", "first", "last", "lead"]).filter(told)
+    return (out.append_column("repeated", pa.array(repeated).filter(told))
+               .append_column("closer", pa.array(closer).filter(told)), runs.filter(pa.array(keep)))
+
+
+def _judged_early(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The runs of a task's texts, judged among themselves; those without a name are told already."""
+
+    def judged(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = pa.concat_tables(_judge_runs(pa.Table.from_batches(held)), promote_options="default")
+        yield from both.select([*RUN, "repeated", "closer"]).to_batches()
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        size = 0
-        for batch in batches:
-            held.append(batch.select(columns))
+        held, size = [], 0
+        for batch in _sampled_rows(length)(batches):
+            held.append(batch)
             size += batch.num_rows
-            if size >= FOLD_ROWS:
-                told, kept = judge(pa.Table.from_batches(held))
-                yield from told.to_batches()
-                held, size = kept.combine_chunks().to_batches(), 0
+            if size >= EARLY_ROWS:
+                yield from judged(held)
+                held, size = [], 0
         if size:
-            yield from judge(pa.Table.from_batches(held))[0].to_batches()
+            yield from judged(held)
     return rows
 
 
-def _judge_runs(runs: pa.Table) -> tuple[pa.Table, pa.Table]:
-    repeated, closer, keep = _fold(runs["name"].to_numpy(), runs["around"].to_numpy())
-    told = pa.array(repeated | closer)
-    out = runs.select(["name", "row_key", "first", "last"]).filter(told)
-    return (out.append_column("repeated", pa.array(repeated).filter(told))
-               .append_column("closer", pa.array(closer).filter(told)), runs.filter(pa.array(keep)))
+def _judged(fold_rows: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Judge chunks of a partition's runs; later chunks meet one run of each name of those before."""
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            is_open = pc.is_valid(batch.column(0))
+            yield batch.filter(pc.invert(is_open)).select(["row_key", "first", "last", "lead", "repeated", "closer"])
+            held.append(batch.filter(is_open).select(RUN))
+            size += held[-1].num_rows
+            if size >= fold_rows:
+                told, kept = _judge_runs(pa.Table.from_batches(held))
+                yield from told.to_batches()
+                held, size = kept.combine_chunks().to_batches(), 0
+        if size:
+            yield from _judge_runs(pa.Table.from_batches(held))[0].to_batches()
+    return rows
 
 
 def _window_names(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Hashes of the single windows of runs that need a closer look, one row a run."""
+    """Hashes of the single windows of runs that need a closer look, in pieces.
+
+    Pieces are cut at fixed distances from the sampled position, so equal
+    windows lie in pieces that share the bytes common to all their windows.
+    """
+    width = max(1, length // PIECES)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +166,7 @@ def _window_names(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
             per_text = marks.value_lengths().to_numpy(zero_copy_only=False)
             at = np.concatenate([[0], np.cumsum(per_text)])
             flat = marks.flatten()
-            name, first, last = (flat.field(i).to_numpy() for i in range(3))
+            first, last, lead = (flat.field(i).to_numpy().astype(np.int64) for i in range(3))
             for row, data, bounds in tb.blocks(batch.column(1)):
                 own = slice(at[row], at[row + len(bounds) - 1])
                 if own.start == own.stop:
@@ -143,14 +174,22 @@ def _window_names(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
                 text = np.repeat(np.arange(len(bounds) - 1), per_text[row : row + len(bounds) - 1])
                 begin = bounds[text] + first[own]
                 count = np.minimum(last[own] - first[own] + 1, np.maximum(0, bounds[text + 1] - length - begin + 1))
+                nearest = (lead[own] - count + 1) // width
+                pieces = np.where(count > 0, lead[own] // width - nearest + 1, 0)
+                run = np.repeat(np.arange(len(count)), pieces)
+                # The last start of a whole piece, which is also where the bytes that all its windows share begin.
+                shared = begin[run] + lead[own][run] - width * (nearest[run] + np.arange(len(run)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+                piece = np.maximum(begin[run], shared - width + 1)
+                count = np.minimum(begin[run] + count[run] - 1, shared) - piece + 1
+                sums = tb.prefix_hashes(data)
                 ends = np.cumsum(count)
-                starts = np.arange(ends[-1]) + np.repeat(begin - ends + count, count)
-                names = tb.span_hashes(tb.prefix_hashes(data), starts, starts + length).astype("<u8")
+                starts = np.arange(count.sum()) + np.repeat(piece - ends + count, count)
+                names = tb.span_hashes(sums, starts, starts + length).astype("<u8")
                 cuts = pa.py_buffer(np.concatenate([[0], ends * 8]).astype(np.int32).tobytes())
                 hashes = pa.Array.from_buffers(pa.binary(), len(count), [None, cuts, pa.py_buffer(names.tobytes())])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name[own]), pa.array(keys[row + text]), pa.array(first[own].astype(np.int32)), hashes],
-                    names=["name", "row_key", "first", "hashes"])
+                    [pa.array(tb.span_hashes(sums, shared, shared - width + 1 + length).view(np.int64)), pa.array(keys[row + text[run]]),
+                     pa.array((piece - bounds[text[run]]).astype(np.int32)), hashes], names=["name", "row_key", "first", "hashes"])
     return rows
 
 
@@ -163,31 +202,34 @@ def _runs_of(keys: np.ndarray, starts: np.ndarray) -> pa.Table:
     return pa.table({"row_key": k[opens], "first": s[opens].astype(np.int32), "last": s[closes].astype(np.int32)})
 
 
-def _equal_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _equal_windows(fold_rows: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Runs of windows whose hash occurs again; one row per hash is held between chunks."""
-    held = tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64))
-    chunk, size = [held], 0
-
-    def judge() -> tuple[pa.Table, tuple[np.ndarray, ...]]:
-        h, k, s = (np.concatenate(x) for x in zip(*chunk, strict=True))
-        repeated, _, keep = _fold(h, np.zeros(len(h), np.uint8))
-        return _runs_of(k[repeated], s[repeated]), (h[keep], k[keep], s[keep])
-
-    for batch in batches:
-        counts = pc.binary_length(batch.column(3)).to_numpy() // 8
-        if not counts.sum():
-            continue
-        hashes = np.frombuffer(b"".join(batch.column(3).to_pylist()), "<u8")
-        inner = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
-        chunk.append((hashes, np.repeat(batch.column(1).to_numpy(), counts),
-                      np.repeat(batch.column(2).to_numpy().astype(np.int64), counts) + inner))
-        size += len(hashes)
-        if size >= FOLD_ROWS:
-            told, held = judge()
-            yield from told.to_batches()
-            chunk, size = [held], 0
-    if size:
-        yield from judge()[0].to_batches()
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64))
+        chunk, size = [held], 0
+
+        def judge() -> tuple[pa.Table, tuple[np.ndarray, ...]]:
+            h, k, s = (np.concatenate(x) for x in zip(*chunk, strict=True))
+            repeated, _, keep = _fold(h, np.zeros(len(h), np.uint8))
+            return _runs_of(k[repeated], s[repeated]), (h[keep], k[keep], s[keep])
+
+        for batch in batches:
+            counts = pc.binary_length(batch.column(3)).to_numpy() // 8
+            if not counts.sum():
+                continue
+            hashes = np.frombuffer(b"".join(batch.column(3).to_pylist()), "<u8")
+            inner = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
+            chunk.append((hashes, np.repeat(batch.column(1).to_numpy(), counts),
+                          np.repeat(batch.column(2).to_numpy().astype(np.int64), counts) + inner))
+            size += len(hashes)
+            if size >= fold_rows:
+                told, held = judge()
+                yield from told.to_batches()
+                chunk, size = [held], 0
+        if size:
+            yield from judge()[0].to_batches()
+    return rows
 
 
 def _without_marked(length: int, with_text: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -237,20 +279,19 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, with_text: bool
     empty table gives an empty result.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    runs = (keyed.select("row_key", "text")
-            .mapInArrow(_sampled_rows(length), "name long, around long, row_key long, first int, last int"))
+    runs = keyed.select("row_key", "text").mapInArrow(
+        _judged_early(length), "name long, around long, row_key long, first int, last int, lead int, repeated boolean, closer boolean")
     marks = materialize(
-        runs.repartition("name").mapInArrow(
-            _folded(["name", "around", "row_key", "first", "last"], _judge_runs),
-            "name long, row_key long, first int, last int, repeated boolean, closer boolean"), "repeated-runs")
+        runs.repartition(F.coalesce("name", F.xxhash64("row_key", "first"))).mapInArrow(
+            _judged(FOLD_ROWS), "row_key long, first int, last int, lead int, repeated boolean, closer boolean"), "repeated-runs")
     # A run is marked once for each chunk that it was held for, and must not count as its own repetition.
-    unsettled = (marks.where("closer").select("row_key", "name", "first", "last").repartition("row_key").distinct()
-                 .groupBy("row_key").agg(F.collect_list(F.struct("name", "first", "last")).alias("runs")))
+    unsettled = (marks.where("closer").select("row_key", "first", "last", "lead").repartition("row_key").distinct()
+                 .groupBy("row_key").agg(F.collect_list(F.struct("first", "last", "lead")).alias("runs")))
     # A repeated row has one key; its windows are named once and repeat anyway.
     windows = (keyed.select("row_key", "text").join(unsettled.hint("shuffle_hash"), "row_key")
                .select("row_key", "text", "runs")
                .mapInArrow(_window_names(length), "name long, row_key long, first int, hashes binary"))
-    equal = windows.repartition("name").mapInArrow(_equal_windows, "row_key long, first int, last int")
+    equal = windows.repartition("name").mapInArrow(_equal_windows(FOLD_ROWS), "row_key long, first int, last int")
     covered = (marks.where("repeated").select("row_key", "first", "last").unionByName(equal)
                .groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"

@@ -55,6 +55,14 @@ def test_context_finds_other_identifiers(texts):
     assert out[25] == "id:16:27" and out[26] == "id:4:15" and out[0] == "email:16:33" and out[20] == ""
 
 
+def test_found_identifiers_show_new_patterns(texts):
+    rows = [f"contact: user{i}@example.org" for i in range(300)]
+    rows += [f"{word} QX-{i}77121" for word in ("contact:", "badge:") for i in range(10, 30)]
+    rows += ["badge: QX-9977121", "part: QX-8877121"]
+    out = {r.doc_id: r.spans for r in span_digest(texts(rows)).collect()}
+    assert out[340] == "id:7:17" and out[341] == ""
+
+
 def test_context_finds_numbers_in_groups(texts):
     rows = [f"Phone: +1 555 555 01{i}" for i in range(10, 40)]
     rows += ["Phone: (555) 555-0100 or later", "Phone: 555 555 0100", "ask 555 555 0100 again", "Phone: DE89 3704 0044", "pages 555 555 0111"]

@@ -53,6 +53,7 @@ def test_kept_text(texts):
 def test_small_chunks_keep_unique_text(spark, texts, monkeypatch):
     """A short line in many texts is met again in every chunk of a partition; what stands around it is unique."""
     monkeypatch.setattr(repeated_passages, "FOLD_ROWS", 3)
+    monkeypatch.setattr(repeated_passages, "EARLY_ROWS", 5)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     try:
         rng = random.Random(5)
@@ -64,3 +65,13 @@ def test_small_chunks_keep_unique_text(spark, texts, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == brute_force(rows, 40)
+
+
+def test_long_texts_and_a_line_in_every_text(texts):
+    """A line shorter than the limit stays however common; texts go on over many blocks."""
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    line, passage = letters(60), letters(120)
+    rows = [letters(90) + line + letters(70) + line for _ in range(60)] + [letters(300_000) + passage + letters(9), letters(50) + passage]
+    got = {r[0]: tuple(r[1:]) for r in remove_repeated_passages(texts(rows), 100).collect()}
+    assert got == brute_force(rows, 100)
