@@ -3,11 +3,13 @@
 It has a customer without orders, an order without a delivery, one with two items, ties and nulls.
 """
 
+import statistics
 from decimal import Decimal as D
 
 import pytest
 
 from helpers import norm, ts
+from ordermill.plans import insights as I
 from ordermill.plans import reports as R
 from ordermill.plans.warehouse import Warehouse
 
@@ -45,6 +47,16 @@ EXPECTED = {
     R.delay_by_traffic_weather: [("L", "dry", 12.51)],
     R.restaurant_scorecard: [(7, 2, 30.01, 15.01, 12.51, 4.0, 5.0), (8, 1, 5.0, 5.0, None, None, 2.0)],
     R.late_deliveries: [("o2", T, 15.01, "L", "dry", "bike", "Oslo", None)],
+    R.delay_heatmap: [("L", 12.51)],
+    I.slowest_delivery_method: [("bike", 2, 12.51, 10.0, 15.01, 2.0, 4.0)],
+    I.best_food_temperature: [("hot", 1, 5.0)],
+    I.loyalty_spend_gap: [(15.01, 5.0, 10.01, 200.1)],
+    I.top_revenue_city: [("Oslo", 35.01, 12.51)],
+    I.efficiency_tiers: [("route_tier", "Loop", "low", 1, 10.0), ("route_tier", None, "unknown", 1, 15.01),
+                         ("tier", None, "low", 1, 10.0), ("tier", None, "unknown", 1, 15.01)],
+    I.satisfaction_combinations: [("hot", 3, 4, 1, 5.0, 1)],
+    I.loyalty_roi: [(False, 2, 1, 5.0, norm(5 / 35.01), 0.5, 5.0, None, 0.0, None),
+                    (True, 1, 2, 30.01, norm(30.01 / 35.01), 2.0, 15.005, 4.0, 10.005, None)],
 }
 
 
@@ -58,6 +70,20 @@ def test_parameters(w):
     assert [r.n_orders for r in R.restaurant_report(w, 8).collect()] == [1] and R.restaurant_report(w, 9).isEmpty()
 
 
+def test_route_score_against_delay(spark):
+    """A falling line on one route, a single score on another, and a delivery without a route."""
+    points = {1: [(0.2, 10), (0.4, 8), (0.6, 6)], 2: [(0.5, 5), (0.5, 7)], None: [(0.9, 1)]}
+    rows = [(route, D(str(x)), D(y)) for route, ps in points.items() for x, y in ps]
+    w = Warehouse({"routes": spark.createDataFrame([(1, "Line"), (2, "Spot")], "route_id long, route_name string"),
+                   "deliveries": spark.createDataFrame([*rows, (1, None, D(3)), (1, D("0.1"), None)],
+                                                       "route_id long, route_efficiency decimal(8,4), delivery_delay decimal(8,2)")})
+    x, y = zip(*(p for ps in points.values() for p in ps))
+    got = {(r.scope, r.route_name): norm(r[2:]) for r in I.efficiency_predicts_delay(w).collect()}
+    assert got == {
+        ("all", None): norm((6, statistics.mean(x), statistics.mean(y), statistics.correlation(x, y), statistics.linear_regression(x, y).slope)),
+        ("route", "Line"): (3, 0.4, 8.0, -1.0, -10.0), ("route", "Spot"): (2, 0.5, 6.0, None, None), ("route", None): (1, 0.9, 1.0, None, None)}
+
+
 def test_head_keeps_rows_and_positions(w):
     head = R.report_head(R.satisfaction_drivers(w), 5, "satisfaction").collect()
     assert [(r.position, '"hot"' in r.row_json) for r in head] == [(1, True), (2, False)]
