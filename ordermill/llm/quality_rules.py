@@ -37,6 +37,9 @@ SIGNS = {
     "long_words": "word_chars > 20 * n_words",
 }
 
+# So strong a sign that no host's good record makes up for it.
+EXTREME = "n_words > 0 AND 3 * n_symbols > word_chars"
+
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
@@ -135,9 +138,10 @@ def judge_by_host(measured: DataFrame, host: str, min_words: int = 20, max_repea
     """Add base_failed and kept to measured documents.
 
     base_failed: fewer than `min_words` words, or more than `max_repeat_pct`
-    percent of them in repeated windows.  kept: neither that, nor a sign that
-    at least a share `usual` of the host's documents show.  `measured` is read
-    twice, once for the hosts' records.  Documents without a host form one host.
+    percent of them in repeated windows.  kept: neither that, nor a text that is
+    over a third symbols, nor a sign that at least a share `usual` of the host's
+    documents show.  `measured` is read twice, once for the hosts' records.
+    Documents without a host form one host; an empty table gives an empty result.
     """
     hosted = measured.withColumns({f"_{s}": F.expr(f"n_words > 0 AND {c}").cast("int") for s, c in SIGNS.items()})
     hosts = materialize(hosted.groupBy(F.col(host).alias("_host")).agg(
@@ -147,6 +151,7 @@ def judge_by_host(measured: DataFrame, host: str, min_words: int = 20, max_repea
     judged = hosted.join(sized(record), F.col(host).eqNullSafe(F.col("_host")), "left")
     base = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_pct} * n_words")
     rejected = F.greatest(*(F.when(F.col(f"_{s}_rate") >= usual, F.col(f"_{s}")).otherwise(0) for s in SIGNS)) > 0
+    rejected = rejected | F.expr(EXTREME)
     return (judged.withColumn("base_failed", base).withColumn("kept", ~F.col("base_failed") & ~rejected)
             .drop("_host", *(f"_{s}" for s in SIGNS), *(f"_{s}_rate" for s in SIGNS)))
 

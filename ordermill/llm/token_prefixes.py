@@ -4,7 +4,8 @@ The tokenizer splits texts at white space before it merges anything, so the
 count of a prefix that ends after a word is the count of the prefix before that
 word plus the word's own.  Running sums over the words therefore give every
 such prefix from one pass, and questions about truncation or budgets need no
-second encoding.  Each different word is encoded once and remembered.
+second encoding.  Each different word is encoded once and remembered.  Only the
+word that crosses the budget is looked into, token by token.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ SCHEMA = "n_bytes long, n_tokens long, fit_bytes long"
 PREFIXES = ", prefix_bytes array<int>, prefix_tokens array<int>"
 
 
-def _counter(tokenizer_file: str) -> Callable[[list[bytes]], np.ndarray]:
-    """Token counts of words; remembers a bounded number of them."""
+def _counter(tokenizer_file: str) -> tuple[Callable[[list[bytes]], np.ndarray], Callable[[bytes, int], int]]:
+    """Two functions: token counts of words, of which a bounded number is remembered, and the bytes of a word that fit a budget."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -44,12 +45,20 @@ def _counter(tokenizer_file: str) -> Callable[[list[bytes]], np.ndarray]:
             known.update(zip(part, map(len, coded), strict=True))
         return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
-    return count
+    def fitting(word: bytes, budget: int) -> int:
+        text = word.decode()
+        ends = [end for _, end in tokenizer.encode(text, add_special_tokens=False).offsets[:budget]]
+        # A cut can change the last tokens before it, so the part is counted by itself.
+        while ends and len(tokenizer.encode(text[: ends[-1]], add_special_tokens=False)) > budget:
+            ends.pop()
+        return len(text[: ends[-1]].encode()) if ends else 0
+
+    return count, fitting
 
 
 def _counts(tokenizer_file: str, budget: int, with_prefixes: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _counter(tokenizer_file)
+        count, fitting = _counter(tokenizer_file)
         for batch in batches:
             n_tokens, fits, ends_of, sums_of = [], [], [], []
             for _, data, bounds in tb.blocks(batch.column(batch.schema.get_field_index("text"))):
@@ -61,7 +70,13 @@ def _counts(tokenizer_file: str, budget: int, with_prefixes: bool) -> Callable[[
                     total = int(sums[-1]) if len(sums) else 0
                     whole = int(np.searchsorted(sums, budget, "right"))  # words that fit
                     n_tokens.append(total)
-                    fits.append(int(bounds[i + 1] - bounds[i]) if total <= budget else int(ends[first[i] + whole - 1] - bounds[i]) if whole else 0)
+                    if total <= budget:
+                        fits.append(int(bounds[i + 1] - bounds[i]))
+                    else:
+                        held = int(sums[whole - 1]) if whole else 0
+                        part = fitting(split[i][whole], budget - held)
+                        upto = ends[first[i] + whole] - len(split[i][whole]) + part if part else ends[first[i] + whole - 1] if whole else bounds[i]
+                        fits.append(int(upto - bounds[i]))
                     if with_prefixes:
                         ends_of.append((ends[first[i] : first[i + 1]] - bounds[i]).astype(np.int32))
                         sums_of.append(sums.astype(np.int32))
@@ -82,7 +97,7 @@ def count_prefix_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 2048
     it, and be readable at that path on every executor.  Returns doc_id with
 
     * n_bytes, n_tokens: size of the text in UTF-8 and in tokens;
-    * fit_bytes: length of the longest prefix of whole words that `budget` tokens can hold;
+    * fit_bytes: length of the longest prefix that `budget` tokens can hold and that ends with a word, or with a token of the next word;
     * with `with_prefixes`, prefix_bytes and prefix_tokens: the end of every word and the token count up to there.
 
     Null and empty texts have no tokens; repeated rows are counted each;

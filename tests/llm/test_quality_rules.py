@@ -45,5 +45,11 @@ def test_host_record_decides_on_signs(texts):
     assert all(kept[i] for i in range(301, 351)) and not any(kept[i] for i in range(351, 402))
 
 
+def test_pages_of_symbols_go_on_any_host(texts):
+    good = " ".join(f"word{i}" for i in range(30))
+    out = judge_by_host(measure(texts([good] * 200 + ["|| ## a$b <> " * 3 + good[:90]] * 2, site=["clean"] * 202)), "site").collect()
+    assert [r.doc_id for r in out if not r.kept] == [200, 201]
+
+
 def test_empty_table(texts):
     assert judge_by_host(measure(texts(["a"], site=["b"]).limit(0)), "site").count() == 0

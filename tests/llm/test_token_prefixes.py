@@ -23,7 +23,13 @@ def test_counts_equal_the_library(texts):
         for end, n in list(zip(got[i].prefix_bytes, got[i].prefix_tokens))[:50]:
             assert n == size(whole[:end])
         fits = [e for e, n in zip(got[i].prefix_bytes, got[i].prefix_tokens) if n <= 7]
-        assert got[i].fit_bytes == (len(whole) if size(whole) <= 7 else max(fits, default=0))
+        fit = got[i].fit_bytes
+        if size(whole) <= 7:
+            assert fit == len(whole)
+        else:  # at least all words that fit, and no more than the budget holds
+            assert fit >= max(fits, default=0) and 0 < size(whole[:fit]) <= 7
+        if text == "x" * 20_000:  # one word: the next longer part with other tokens is too much
+            assert min(size(whole[:n]) for n in range(fit + 8, fit + 60)) > 7
 
 
 def test_empty_table(texts):
