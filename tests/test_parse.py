@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from ordermill.functions.parse import parse_flag, parse_number, parse_time
+from ordermill.functions.parse import bounded_number, fits_type, parse_flag, parse_number, parse_time
 from ordermill.functions.text import NULL_WORDS, WHITE_SPACE, clean_text, fold_label, fold_python
 from ordermill.schema import NUMBER_RULES
 
@@ -84,3 +84,19 @@ def test_fold_matches_python(spark):
         "t", fold_label(F.col("t")).alias("v")).collect()
     for r in got:
         assert r.v == fold_python(r.t), r.t
+
+
+def test_numbers_in_64_bits_equal_those_with_38_digits(spark):
+    # made-up numbers, many of them longer than any column holds
+    texts = ["0", "-0.5", "+7", "12.345", "-12.345", "0.99995", "1.00004", "150", "2147483647", "2147483648", "-2147483649", "99999999.994",
+             "99999999.995", "99999999.49", "999999.5", "999999.49", "0000000000000000012.50", "-0000000000000000012.505", "3.14159265358979323846", "0.1249999999999999999",
+             "1234567890123", "-1234567890123.4", "9" * 45, "-" + "9" * 45, "1" * 20 + ".5", "0" * 50 + "3", "0." + "0" * 50 + "3", "1e2", "12d", ".5", "5.",
+             "1234567890123x", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    for c, rule in NUMBER_RULES.items():
+        whole, value = parse_number(F.col("t"), rule), bounded_number(F.col("t"), rule)
+        fits = fits_type(value, rule)
+        out = rows.select("t", whole.value.alias("expected"), whole.out_of_range.alias("expected_out"),
+                          F.when(fits, value).cast("decimal(38,4)").alias("value"), F.coalesce(~fits, F.lit(False)).alias("out"))
+        for r in out.collect():
+            assert (r.value, r.out) == (r.expected, r.expected_out), (c, r)
