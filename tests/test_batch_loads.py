@@ -3,6 +3,7 @@
 import tempfile
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from helpers import duck_rows, rows
@@ -73,3 +74,32 @@ def test_rows_that_come_later_in_a_held_batch_are_loaded(spark, small_dir, store
     other = WarehouseStore(spark, tempfile.mkdtemp(prefix="batches-"))
     loads.load_new_batches(other, hole, d)
     assert [r.since for r in loads.unread_batches(f, other.open()).values()] == [None]
+
+
+def test_batches_loaded_together_equal_single_loads(spark, small_dir, store):
+    f, d = feed(spark, small_dir), dims(spark, small_dir)
+    batches = sorted(r.batch_id for r in f.select("batch_id").distinct().collect())[:2]
+    single = loads.load_batches_in_order(WarehouseStore(spark, tempfile.mkdtemp(prefix="batches-")), f, d, batches)
+    whole = loads.load_batches_in_order(store, f, d, batches, together=True)
+    assert whole.manifest["parent"] is None  # one commit for all
+    assert whole.batches == single.batches and whole.held == single.held
+    for t in whole.core:
+        assert rows(whole[t]) == rows(single[t]), t
+
+
+def test_failed_run_is_loaded_batch_by_batch(spark, store, monkeypatch):
+    unread = {b: Row(batch_id=b, n_rows=1, first=b, last=b, since=None) for b in range(4)}
+    tried, log = [], []
+
+    def load(store, feed, dims, run, by_batch):
+        tried.append([b.batch_id for b in run])
+        if 2 in tried[-1]:
+            raise IntegrityError("made-up breach")
+
+    monkeypatch.setattr(loads, "unread_batches", lambda *_: unread)
+    monkeypatch.setattr(loads, "load_unread", load)
+    monkeypatch.setattr(loads, "log_attempt", lambda store, attempt, ids, status: log.append((ids, status)))
+    with pytest.raises(IntegrityError):
+        loads.load_batches_in_order(store, None, None, [0, 1, 2, 3], together=True)
+    assert tried == [[0, 1, 2, 3], [0], [1], [2]]
+    assert [line for line in log if line[1] != "started"] == [([0], "committed"), ([1], "committed"), ([2], "failed")]
