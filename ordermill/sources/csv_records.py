@@ -9,24 +9,30 @@ cross lines are put together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import sized
+from ordermill.sources import files
 from ordermill.sources.store import materialize
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"(?s)^{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
+def _plain(path: str) -> Column:
+    """A file's full path with one slash after its scheme, as not all of Spark writes three."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
 def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every line with its split and, from the split's own quotes, its state and record number in either case."""
-    lines = None
-    for i, path in enumerate(paths):
-        one = spark.read.option("lineSep", "\n").text(path).select(
-            F.lit(i).alias("file"), F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line"), "value")
-        lines = one if lines is None else lines.unionByName(one)
+    numbers = spark.createDataFrame([(f, i) for i, p in enumerate(paths) for f in files.members(spark, p)], "path string, file int")
+    # All files are one input, so that the plan doesn't grow with their number.
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        _plain("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"), "value")
+    lines = lines.join(F.broadcast(numbers.withColumn("path", _plain("path"))), "path").drop("path")
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
     split = Window.partitionBy("file", "split").orderBy("line")
     before = F.sum("odd").over(split.rowsBetween(Window.unboundedPreceding, -1))

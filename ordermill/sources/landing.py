@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime
 from functools import reduce
 from itertools import accumulate
@@ -19,8 +20,13 @@ from ordermill.sources.store import materialize
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+def _header(spark: SparkSession, path: str, first: str | None) -> list[str]:
+    """The file's column names, from its first record if that is at hand; surplus and unnamed ones get made-up names."""
+    if first is None:
+        header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    else:
+        names = next(csv.reader([first.removeprefix("\ufeff")], strict=True))
+        header = [n if n in FEED_BUSINESS and names.count(n) == 1 else f"_c{i}" for i, n in enumerate(names)]
     missing = [c for c in FEED_BUSINESS if c not in header]
     if missing:
         raise MissingColumnsError(f"{path} lacks required columns: {', '.join(missing)}")
@@ -43,8 +49,9 @@ def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
     Files are read in splits, but for those whose stray quotes only a parser
     that starts at the top can place.
     """
-    headers = [_header(spark, path) for path in paths]
     records, unsound = csv_records(spark, paths)
+    first = {r.file: r.text for r in records.where("record = 0").collect()}
+    headers = [_header(spark, path, first.get(i)) for i, path in enumerate(paths)]
     parts = []
     for header in dict.fromkeys(tuple(h) for i, h in enumerate(headers) if i not in unsound):
         same = [i for i, h in enumerate(headers) if tuple(h) == header]

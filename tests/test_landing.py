@@ -67,3 +67,13 @@ def test_stray_quotes_and_empty_lines(spark, tmp_path):
         path.write_text("\r\n".join([header, line("1", dish), "", line("2", "tea"), line("3", dish), ""]), encoding="utf-8", newline="")
         got = land_in_splits(spark, str(path), str(tmp_path / f"{name}.parquet"), 50)
         assert got == [(0, "1", dish), (1, "2", "tea"), (2, "3", dish)]
+
+
+def test_number_of_jobs_does_not_grow_with_files(spark, tmp_path):
+    def jobs(n_files):
+        paths = [write_csv(tmp_path / f"{n_files}-{i}.csv", FEED_BUSINESS, [{"order_id": str(i)}]) for i in range(n_files)]
+        spark.sparkContext.setJobGroup(f"land-{n_files}", "")
+        land_csv_files(spark, paths, str(tmp_path / f"feed-{n_files}.parquet"))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"land-{n_files}"))
+
+    assert jobs(12) <= jobs(2)
