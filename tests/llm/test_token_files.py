@@ -65,3 +65,21 @@ def test_repeated_and_missing_ids_and_empty_tables(spark, tmp_path):
     assert [(r.doc_id, r.start, r.n_tokens) for r in got] == [(None, 0, 2), (1, 2, 1), (2, 3, 2), (2, 5, 2)]
     T.write_token_files(docs.limit(0), str(tmp_path / "b"), FILE)
     assert T.read_token_files(spark, str(tmp_path / "b")).count() == 0
+
+
+@needs_file
+def test_new_words_are_encoded_in_joined_runs(monkeypatch):
+    encoder, strings = T._Encoder(FILE, 0), []
+
+    class Counting:
+        def encode_batch_fast(self, batch, **options):
+            strings.extend(batch)
+            return words.encode_batch_fast(batch, **options)
+
+    words = encoder.words
+    monkeypatch.setattr(encoder, "words", Counting())
+    text = "".join(f" w{'aeiouéxyzq'[i % 10]}{'bcdfgñhjkl'[i // 10 % 10]}{'mnprstvwüz'[i // 100]}" for i in range(1000))  # made-up words
+    data = np.frombuffer(text.encode(), np.uint8)
+    ids, sizes = encoder.encode(data, np.array([0, len(data)]))
+    assert ids.tolist() == [*Tokenizer.from_file(FILE).encode(text, add_special_tokens=False).ids, 0] and sizes.tolist() == [len(ids)]
+    assert len(strings) == 10
