@@ -10,7 +10,7 @@ from helpers import duck_rows, rows
 from ordermill.plans import loads, run
 from ordermill.plans import reference_sql as S
 from ordermill.plans.jobs import dims, feed
-from ordermill.plans.warehouse import IntegrityError, WarehouseStore, load_feed
+from ordermill.plans.warehouse import IntegrityError, WarehouseStore, examples, load_feed
 
 LOG_DDL = "attempt_id bigint, batch_id bigint, status string, started_at timestamp_ntz, finished_at timestamp_ntz"
 
@@ -103,3 +103,13 @@ def test_failed_run_is_loaded_batch_by_batch(spark, store, monkeypatch):
         loads.load_batches_in_order(store, None, None, [0, 1, 2, 3], together=True)
     assert tried == [[0, 1, 2, 3], [0], [1], [2]]
     assert [line for line in log if line[1] != "started"] == [([0], "committed"), ([1], "committed"), ([2], "failed")]
+
+
+def test_audit_looks_at_all_partitions_at_once(spark):
+    """Where nothing is wrong, an audit must not search one partition after the other."""
+    sound = spark.range(0, 64, 1, 16).where("id % 2 > 2").selectExpr("'orders' AS table_name", "id")
+    spark.sparkContext.setJobGroup("audit", "one audit")
+    assert examples(sound) == []
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("audit")) == 1
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [r.id for r in examples(spark.range(9, 0, -1, 4))] == [1, 2, 3, 4, 5]
