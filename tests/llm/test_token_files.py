@@ -83,3 +83,18 @@ def test_new_words_are_encoded_in_joined_runs(monkeypatch):
     ids, sizes = encoder.encode(data, np.array([0, len(data)]))
     assert ids.tolist() == [*Tokenizer.from_file(FILE).encode(text, add_special_tokens=False).ids, 0] and sizes.tolist() == [len(ids)]
     assert len(strings) == 10
+
+
+@needs_file
+def test_words_are_remembered_among_many_others():
+    encoder, learned = T._Encoder(FILE, 0), []
+    learn = encoder._encode_words
+    encoder._encode_words = lambda words, lengths: learned.extend(words) or learn(words, lengths)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    made_up = [f" {a}{b}{c}{d}" for a in letters[:16] for b in letters for c in letters for d in letters]  # 281,216 made-up words
+    blocks = [np.frombuffer("".join(made_up[i : i + 50_000]).encode(), np.uint8) for i in range(0, len(made_up), 50_000)]
+    for data in [*blocks, blocks[0]]:
+        ids, _ = encoder.encode(data, np.array([0, len(data)]))
+    assert len(learned) == len(made_up)
+    text = "".join(made_up[:50_000])
+    assert ids.tolist() == [*Tokenizer.from_file(FILE).encode(text, add_special_tokens=False).ids, 0]
