@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -75,3 +76,18 @@ def test_empty_tables(texts):
     row = cm.score(model, docs).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)
     assert cm.score(model, docs.limit(0)).count() == 0
+
+
+def test_counting_words_takes_little_memory():
+    """Every core of an executor may run such a task beside Spark's own memory."""
+    rng = np.random.default_rng(5)
+    parts = [rng.integers(0, 8_000_000, 200_000).astype(np.uint64) for _ in range(60)]
+    total = n_rows = 0
+    tracemalloc.start()
+    for batch in cm._tallied(((word, word, (word % 7).astype(np.int64)) for word in parts), ["word", "ending", "n"]):
+        total += int(batch.column(2).to_numpy().sum())
+        n_rows += len(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == 60 * 200_000 and n_rows >= len(np.unique(np.concatenate(parts)))
+    assert peak < 300e6
