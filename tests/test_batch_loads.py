@@ -11,6 +11,7 @@ from ordermill.plans import loads, run
 from ordermill.plans import reference_sql as S
 from ordermill.plans.jobs import dims, feed
 from ordermill.plans.warehouse import IntegrityError, WarehouseStore, examples, load_feed
+from ordermill.schema import FEED_BUSINESS
 
 LOG_DDL = "attempt_id bigint, batch_id bigint, status string, started_at timestamp_ntz, finished_at timestamp_ntz"
 
@@ -87,6 +88,23 @@ def test_batches_loaded_together_equal_single_loads(spark, small_dir, store):
         assert rows(whole[t]) == rows(single[t]), t
 
 
+def test_loading_some_batches_leaves_the_others_in_their_files(spark):
+    folder = tempfile.mkdtemp(prefix="batches-")
+    text = [F.lit("x").alias(c) for c in FEED_BUSINESS]
+    for b in (1, 2, 3, 7, None):
+        landed = spark.range(0, 4, 1, 1).select(F.col("id").alias("feed_seq"), F.lit(b).cast("long").alias("batch_id"),
+                                                F.lit("2024-01-01").cast("timestamp_ntz").alias("received_at"), *text)
+        landed.write.mode("append").parquet(f"{folder}/order_feed.parquet")
+    f = feed(spark, folder)
+    batch = lambda b, since=None: Row(batch_id=b, since=since)
+    some = loads.unread_rows(f, [batch(1, 2), batch(3)])
+    assert rows(some.select("batch_id", "feed_seq")) == [(1, 3), (3, 0), (3, 1), (3, 2), (3, 3)]
+    scan = [line for line in some._jdf.queryExecution().executedPlan().toString().splitlines() if "order_feed" in line]
+    assert all("GreaterThanOrEqual(batch_id,1), LessThanOrEqual(batch_id,3)" in line for line in scan) and scan
+    assert rows(loads.unread_rows(f, [batch(None, 1), batch(7, 2)]).select("feed_seq")) == [(2,), (3,), (3,)]
+    assert loads.unread_rows(f, []).count() == 0
+
+
 def test_failed_run_is_loaded_batch_by_batch(spark, store, monkeypatch):
     unread = {b: Row(batch_id=b, n_rows=1, first=b, last=b, since=None) for b in range(4)}
     tried, log = [], []
